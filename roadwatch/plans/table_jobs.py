@@ -8,11 +8,17 @@ tables) and returns a lazy DataFrame; nothing is computed until an action.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.operators import clock, radar, stops, zone
-from roadwatch.sources.tables import read_position_reports
+from roadwatch.plans import batch_job
+from roadwatch.schema import RESULT_FILES
+from roadwatch.sources import lines
+from roadwatch.sources.tables import read_position_reports, read_report_lines, read_report_stream
+from roadwatch.streaming import late
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +68,55 @@ def run_stop_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_timestamped_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports with their event time as a timestamp."""
     return clock.timestamped_reports(_reports(spark, tables_dir))
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_report_lines(spark, os.path.join(tables_dir, "report_lines.parquet"))
+
+
+def run_parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict ingest of the raw report lines: the valid ones, typed."""
+    return lines.parse_report_lines(_lines(spark, tables_dir))
+
+
+def run_quarantine_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw report lines strict ingest rejects."""
+    return lines.quarantine_report_lines(_lines(spark, tables_dir))
+
+
+def run_strict_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which report files the strict job accepts, and where each rejected one breaks."""
+    return lines.strict_file_check(_lines(spark, tables_dir))
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the session names for checkpoints and intermediate tables."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    return configured
+
+
+def read_result_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines of the three result files in a folder, as ``output, line``."""
+    paths = [os.path.join(out_dir, name) for name in RESULT_FILES]
+    return spark.read.text(paths).select(F.col("_metadata.file_name").alias("output"), F.col("value").alias("line"))
+
+
+def run_export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three results of the typed reports as named files; read them back.
+
+    The files go to a new folder under the session's shared folder.
+    """
+    out_dir = os.path.join(shared_dir(spark), f"roadwatch-export-{uuid.uuid4().hex}")
+    batch_job.export_results(_reports(spark, tables_dir), out_dir)
+    return read_result_files(spark, out_dir)
+
+
+def run_stream_late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone reports of the delivered stream that the average-speed stream drops as late."""
+    delivered = read_report_stream(spark, os.path.join(tables_dir, "report_stream.parquet"))
+    return late.late_zone_reports(delivered)

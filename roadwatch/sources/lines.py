@@ -100,52 +100,95 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
     )
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with the file name and the split they were read from.
 
-    Columns: ``file`` (name only), ``split_start`` (byte offset of the split),
-    ``row_id`` (increasing within a split, in line order) and ``line``.
-    Line numbers follow from these with :func:`number_lines`; a file may be
-    split over many tasks.
+    Columns: ``file`` (name only), ``file_size``, ``split_start`` (byte offset
+    of the split), ``row_id`` (increasing within a split, in line order) and
+    ``line``. Lines end at ``\\n`` only. Line numbers follow from these with
+    :func:`number_lines`; a file may be split over many tasks.
+
+    The Hadoop line reader drops a UTF-8 byte-order mark at the start of a
+    file; :func:`split_offsets` finds such files from their byte counts and
+    :func:`number_lines` puts the mark back on line 1.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+    return (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
     )
 
 
 def split_offsets(lines: DataFrame) -> DataFrame:
-    """Per file split: the first row id and the number of lines in earlier splits.
+    """Per file split: its first row id, the lines in earlier splits, and a BOM flag.
 
     One row per split of at most ``spark.sql.files.maxPartitionBytes``, so the
     result is small next to the lines and the join back is a broadcast once
-    adaptive execution has measured it.
+    adaptive execution has measured it. ``bom`` is true when the file holds
+    two or three bytes more than its lines and newlines account for: the
+    reader dropped a leading byte-order mark (three bytes; two when the last
+    line has no newline).
     """
     per_split = lines.groupBy("file", "split_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row_id")
+        F.count(F.lit(1)).alias("n"),
+        F.min("row_id").alias("first_row_id"),
+        F.sum(F.octet_length("line") + F.lit(1)).alias("bytes"),
+        F.max("file_size").alias("file_size"),
     )
-    earlier = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    by_file = Window.partitionBy("file").orderBy("split_start")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unaccounted = F.col("file_size") - F.sum("bytes").over(whole)
     return per_split.select(
-        "file", "split_start", "first_row_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+        "file",
+        "split_start",
+        "first_row_id",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        (unaccounted >= 2).alias("bom"),
     )
 
 
 def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Replace split and row ids by 1-based line numbers within each file."""
+    """Replace split and row ids by 1-based line numbers within each file.
+
+    Line 1 of a file whose byte-order mark the reader dropped gets it back,
+    and is marked ``bom_restored``.
+    """
     line_no = F.col("row_id") - F.col("first_row_id") + F.col("offset") + F.lit(1)
-    return lines.join(offsets, ["file", "split_start"]).select(
-        "file", line_no.cast("int").alias("line_no"), *[c for c in lines.columns if c not in ("file", "split_start", "row_id")]
+    keep = [c for c in lines.columns if c not in ("file", "file_size", "split_start", "row_id", "line")]
+    numbered = lines.join(offsets, ["file", "split_start"]).withColumn("line_no", line_no.cast("int"))
+    restored = F.col("bom") & (F.col("line_no") == F.lit(1))
+    return numbered.select(
+        "file",
+        "line_no",
+        F.when(restored, F.concat(F.lit(BYTE_ORDER_MARK), F.col("line"))).otherwise(F.col("line")).alias("line"),
+        restored.alias("bom_restored"),
+        *keep,
+    )
+
+
+def bom_first_rows(offsets: DataFrame) -> DataFrame:
+    """``file, row_id`` of the first lines that lost a byte-order mark (few rows)."""
+    return offsets.where(F.col("bom") & (F.col("split_start") == F.lit(0))).select(
+        "file", F.col("first_row_id").alias("row_id")
     )
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw report files as ``file, line_no, line`` rows.
+    """Raw report files as ``file, line_no, line`` rows, text byte for byte.
 
-    The text is scanned twice (once for the per-split line counts); jobs that
+    The text is scanned twice (once for the per-split counts); jobs that
     ingest once and read many times use :func:`roadwatch.plans.ingest.ingest_files`,
     which numbers lines from the written table instead.
     """
     lines = read_text_lines(spark, path)
-    return number_lines(lines, split_offsets(lines))
+    return number_lines(lines, split_offsets(lines)).select("file", "line_no", "line")
