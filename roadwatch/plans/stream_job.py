@@ -39,6 +39,7 @@ from roadwatch.streaming.detectors import (
     stream_accidents,
     stream_avg_speed_fines,
     stream_speed_fines,
+    zone_clock,
 )
 from roadwatch.streaming.ingest import BATCH_COLUMN, start_report_ingest
 from roadwatch.streaming.sources import typed_report_stream
@@ -92,7 +93,8 @@ def _start_csv(frame: DataFrame, path: str, checkpoint: str, available_now: bool
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
+    with zone_clock(frame.sparkSession):
+        return writer.start(path)
 
 
 def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now: bool = True) -> list[StreamingQuery]:

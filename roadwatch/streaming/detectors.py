@@ -19,6 +19,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -52,6 +53,32 @@ WATERMARK_DELAY = "1 second"
 CLOSING_REPORT = {"time": 2**31 - 1, "vid": -1, "spd": 1, "xway": 0, "lane": 0, "dir": 0, "seg": 54, "pos": 0}
 
 
+# Judge late rows against the watermark of the current micro-batch, as the
+# pass rule requires, rather than that of the micro-batch before it. Spark
+# reads the setting when a query starts.
+CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextlib.contextmanager
+def zone_clock(spark):
+    """Start streaming queries inside this block to get the zone stream's late rule.
+
+    The setting also limits each query to one stateful operator, which every
+    detector here respects; the session's earlier values come back afterwards.
+    """
+    previous = {k: spark.conf.get(k, None) for k in CURRENT_WATERMARK_FOR_LATE_ROWS}
+    for key, value in CURRENT_WATERMARK_FOR_LATE_ROWS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def stream_speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
     """Radar fines of a report stream; a stateless filter and projection."""
     return speed_fines(reports, limit)
@@ -146,3 +173,22 @@ def stream_accidents(
 ) -> DataFrame:
     """Accident alerts of a report stream: the full stop windows."""
     return windows_to_accidents(stream_stop_windows(reports, arrival, size), size)
+
+
+# The stop windows of a delivered stream, in DuckDB: arrivals in batch order
+# first, then the batch-style order within a batch.
+STREAM_STOP_WINDOWS_SQL = """
+SELECT min(time) OVER w AS time1, max(time) OVER w AS time2, CAST(count(*) OVER w AS INT) AS n,
+       vid, xway, seg, dir, pos
+FROM report_stream WHERE spd = 0
+WINDOW w AS (PARTITION BY vid, pos ORDER BY batch, time, xway, seg, dir
+             ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+STREAM_ACCIDENTS_SQL = f"""
+SELECT time1, time2, vid, xway, seg, dir, pos FROM ({STREAM_STOP_WINDOWS_SQL}) windows WHERE n = 4
+"""
+
+STREAM_SPEED_FINES_SQL = """
+SELECT time, vid, xway, seg, dir, spd FROM report_stream WHERE spd > 90
+"""
