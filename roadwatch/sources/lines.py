@@ -12,9 +12,6 @@ a line even though no detector reads ``lane``.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,17 +57,33 @@ FROM classified GROUP BY file
 """
 
 
+# A line whose first eight fields are plain ASCII integers: the common case,
+# checked with one pattern; any further pieces are not looked at.
+ASCII_REPORT_LINE = r"^[+-]?[0-9]+(,[+-]?[0-9]+){7}(,.*)?$"
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its eight typed fields and a ``valid`` flag.
 
     Fields of an invalid line may be null; the line text is kept for the
-    quarantine.
+    quarantine. A line that matches :data:`ASCII_REPORT_LINE` only needs its
+    fields cast (a null cast is an out-of-range value); other lines take the
+    field-by-field rule with digits of every script.
     """
     pieces = split_pieces(F.col("line"), len(REPORT_COLUMNS))
-    typed = [strict_int(F.get(pieces, i)).alias(name) for i, name in enumerate(REPORT_COLUMNS)]
-    valid = functools.reduce(operator.and_, [F.col(c).isNotNull() for c in REPORT_COLUMNS])
+    plain = F.col("line").rlike(ASCII_REPORT_LINE)
+    n = len(REPORT_COLUMNS)
+    # One array of the eight values, so the line pattern is tested once per
+    # line wherever the plan evaluates it.
+    values = F.when(plain, F.array(*[F.get(pieces, i).try_cast("int") for i in range(n)])).otherwise(
+        F.array(*[strict_int(F.get(pieces, i)) for i in range(n)])
+    )
     others = [c for c in lines.columns if c not in REPORT_COLUMNS]
-    return lines.select(*others, *typed).withColumn("valid", valid)
+    return lines.select(*others, values.alias("_values")).select(
+        *others,
+        *[F.get("_values", i).alias(name) for i, name in enumerate(REPORT_COLUMNS)],
+        F.forall("_values", lambda v: v.isNotNull()).alias("valid"),
+    )
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:
