@@ -120,3 +120,9 @@ def run_stream_late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone reports of the delivered stream that the average-speed stream drops as late."""
     delivered = read_report_stream(spark, os.path.join(tables_dir, "report_stream.parquet"))
     return late.late_zone_reports(delivered)
+
+
+def run_stream_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered batch, how many zone reports the average-speed stream drops as late."""
+    delivered = read_report_stream(spark, os.path.join(tables_dir, "report_stream.parquet"))
+    return late.late_counts(delivered)

@@ -28,6 +28,10 @@ WITH zone AS (
 SELECT z.* FROM zone z JOIN marks m USING (batch) WHERE z.time + 30 <= m.watermark
 """
 
+LATE_COUNTS_SQL = f"""
+SELECT batch, count(*) AS late FROM ({LATE_REPORTS_SQL}) late_reports GROUP BY batch
+"""
+
 
 def batch_watermarks(delivered: DataFrame, first_seg: int = FIRST_SEGMENT, last_seg: int = LAST_SEGMENT,
                      delay_seconds: int = 1) -> DataFrame:
