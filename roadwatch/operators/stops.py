@@ -119,7 +119,12 @@ def stop_windows(
         _last_n(earlier, back).alias("prev"),
     )
 
-    joined = rows.join(carry, on=chunk_keys, how="inner")
+    # Every chunk has a summary row. A null-safe join infers no not-null
+    # filters, so the row side stays identical to the input of the summaries
+    # and both read one shared shuffle of the stopped reports.
+    carry = carry.select(*[F.col(k).alias(f"carry_{k}") for k in chunk_keys], "before", "prev")
+    condition = [F.col(k).eqNullSafe(F.col(f"carry_{k}")) for k in chunk_keys]
+    joined = rows.join(carry, on=condition, how="inner")
     m = F.size("prev")
     i = F.col("i")
     # Index into `prev` of the row `back` places before this one, when the
