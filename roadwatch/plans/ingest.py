@@ -56,7 +56,7 @@ class IngestedReports:
 
     @property
     def offsets(self) -> DataFrame:
-        return split_offsets(self.stored.select("file", "file_size", "split_start", "row_id", "line"))
+        return split_offsets(self.stored.select("file", "file_size", "split_start", "row_id", "line_bytes"))
 
     @property
     def reports(self) -> DataFrame:
@@ -104,10 +104,12 @@ def ingest_lines(lines: DataFrame, work_dir: str) -> IngestedReports:
     """Validate lines (``file, file_size, split_start, row_id, line``) and store them typed.
 
     The raw text is kept for every line (the detectors never read it, so
-    column pruning skips it); line numbers and the quarantine need it.
+    column pruning skips it); the quarantine needs it. Its byte length is
+    stored too, so that line numbering reads only small columns.
     """
     classified = classify_lines(lines).select(
         "*",
+        F.octet_length("line").alias("line_bytes"),
         F.when(F.col("valid"), F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
     )
     classified.drop("valid").write.partitionBy("status").parquet(work_dir)

@@ -146,15 +146,17 @@ def split_offsets(lines: DataFrame) -> DataFrame:
 
     One row per split of at most ``spark.sql.files.maxPartitionBytes``, so the
     result is small next to the lines and the join back is a broadcast once
-    adaptive execution has measured it. ``bom`` is true when the file holds
+    adaptive execution has measured it. A ``line_bytes`` column, when present,
+    saves reading the line text. ``bom`` is true when the file holds
     two or three bytes more than its lines and newlines account for: the
     reader dropped a leading byte-order mark (three bytes; two when the last
     line has no newline).
     """
+    line_bytes = F.col("line_bytes") if "line_bytes" in lines.columns else F.octet_length("line")
     per_split = lines.groupBy("file", "split_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("row_id").alias("first_row_id"),
-        F.sum(F.octet_length("line") + F.lit(1)).alias("bytes"),
+        F.sum(line_bytes + F.lit(1)).alias("bytes"),
         F.max("file_size").alias("file_size"),
     )
     by_file = Window.partitionBy("file").orderBy("split_start")
@@ -177,7 +179,7 @@ def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     and is marked ``bom_restored``.
     """
     line_no = F.col("row_id") - F.col("first_row_id") + F.col("offset") + F.lit(1)
-    keep = [c for c in lines.columns if c not in ("file", "file_size", "split_start", "row_id", "line")]
+    keep = [c for c in lines.columns if c not in ("file", "file_size", "split_start", "row_id", "line", "line_bytes")]
     numbered = lines.join(offsets, ["file", "split_start"]).withColumn("line_no", line_no.cast("int"))
     restored = F.col("bom") & (F.col("line_no") == F.lit(1))
     return numbered.select(
