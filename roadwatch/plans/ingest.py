@@ -32,9 +32,17 @@ from roadwatch.sources.lines import (
 )
 
 
+def shared_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), if it names one."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def shared_work_dir(spark: SparkSession, fallback_dir: str) -> str:
     """A new folder for intermediate tables, on storage every executor can reach."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or fallback_dir
+    root = shared_root(spark) or fallback_dir
     return f"{root.rstrip('/')}/_roadwatch-work-{uuid.uuid4().hex}"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import clock, radar, stops, zone
 from roadwatch.plans import batch_job
+from roadwatch.plans.ingest import shared_root
 from roadwatch.schema import RESULT_FILES
 from roadwatch.sources import lines
 from roadwatch.sources.tables import read_position_reports, read_report_lines, read_report_stream
@@ -91,10 +92,7 @@ def run_strict_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and intermediate tables."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = shared_root(spark)
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     return configured

@@ -1,6 +1,6 @@
 """Named result files.
 
-Spark writes a directory of part files, one per task. The job's contract is
+Spark writes a directory of part files, one per task. The job's output is
 one file per result with a fixed name, so a result is written with
 ``repartition(1)`` (which keeps the stage before it parallel, unlike
 ``coalesce(1)``) into a staging folder that this call creates, and its single

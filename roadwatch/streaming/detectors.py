@@ -53,7 +53,7 @@ WATERMARK_DELAY = "1 second"
 CLOSING_REPORT = {"time": 2**31 - 1, "vid": -1, "spd": 1, "xway": 0, "lane": 0, "dir": 0, "seg": 54, "pos": 0}
 
 
-# Judge late rows against the watermark of the current micro-batch, as the
+# Decide lateness against the watermark of the current micro-batch, as the
 # pass rule requires, rather than that of the micro-batch before it. Spark
 # reads the setting when a query starts.
 CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}

@@ -35,7 +35,7 @@ SELECT batch, count(*) AS late FROM ({LATE_REPORTS_SQL}) late_reports GROUP BY b
 
 def batch_watermarks(delivered: DataFrame, first_seg: int = FIRST_SEGMENT, last_seg: int = LAST_SEGMENT,
                      delay_seconds: int = 1) -> DataFrame:
-    """``batch, watermark``: the zone clock each batch is judged against (null for none)."""
+    """``batch, watermark``: the zone clock each batch is compared with (null for none)."""
     per_batch = zone_reports(delivered, first_seg, last_seg).groupBy("batch").agg(F.max("time").alias("top"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select("batch", (F.max("top").over(earlier) - F.lit(delay_seconds)).alias("watermark"))
