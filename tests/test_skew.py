@@ -68,3 +68,30 @@ def test_results_do_not_depend_on_row_order(spark):
     b = spark.createDataFrame(shuffled, REPORT_SCHEMA).repartition(5)
     for fn in (stops.accidents, zone.avg_speed_fines, zone.zone_passes):
         assert Counter(tuple(r) for r in fn(a).collect()) == Counter(tuple(r) for r in fn(b).collect())
+
+
+def test_chunked_windows_match_plain_windows_on_random_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    report = st.tuples(
+        st.integers(-400, 4000),      # time, negative times included
+        st.integers(0, 3),            # vid
+        st.sampled_from([0, 0, 0, 7]),  # spd: mostly stopped
+        st.integers(0, 2),            # xway
+        st.integers(0, 4),            # lane
+        st.integers(0, 1),            # dir
+        st.integers(0, 3),            # seg
+        st.integers(0, 2),            # pos
+    )
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows=st.lists(report, min_size=1, max_size=60), chunk=st.sampled_from([1, 13, 100, 1000]))
+    def check(rows, chunk):
+        rows = rows + rows[: len(rows) // 4]  # repeated reports
+        reports = spark.createDataFrame(rows, REPORT_SCHEMA)
+        plain = Counter(tuple(r) for r in stops.stop_windows(reports, chunk_seconds=None).collect())
+        chunked = Counter(tuple(r) for r in stops.stop_windows(reports, chunk_seconds=chunk).collect())
+        assert chunked == plain
+
+    check()
