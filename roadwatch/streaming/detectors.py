@@ -101,6 +101,22 @@ def stream_zone_passes(
     return sessionize(rows, TRIP_KEYS, gap_seconds, event_ts="event_ts").select(*ZONE_PASS_COLUMNS)
 
 
+def late_rows_per_batch(query) -> dict[int, int]:
+    """Zone reports a running zone-pass query dropped as late, per micro-batch.
+
+    Read from the query's recent progress reports (Spark keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` of them); a monitoring
+    listener can record them all. Rows that share a vehicle, highway,
+    direction and second are combined before the late check, so a re-sent
+    copy of a late report may count once.
+    """
+    dropped = {}
+    for progress in query.recentProgress:
+        operators = progress.get("stateOperators") or []
+        dropped[progress["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in operators)
+    return dropped
+
+
 def stream_avg_speed_fines(
     reports: DataFrame, limit: float = AVG_SPEED_LIMIT, watermark_delay: str = WATERMARK_DELAY
 ) -> DataFrame:

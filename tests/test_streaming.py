@@ -94,8 +94,8 @@ def test_late_rows_use_the_clock_of_earlier_batches(spark, scratch_dir):
     query = replay.run(detectors.stream_zone_passes, "passes")
     vids = {p[0] for p in passes_of(replay)}
     assert 3 not in vids and {1, 2, 4} <= vids
-    dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress if p["stateOperators"])
-    assert dropped == 1
+    dropped = detectors.late_rows_per_batch(query)
+    assert sum(dropped.values()) == 1 and dropped[2] == 1
 
 
 def test_out_of_zone_reports_do_not_move_the_clock(spark, scratch_dir):
