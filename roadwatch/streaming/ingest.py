@@ -1,53 +1,103 @@
 """Continuous ingest of arriving report files into typed and quarantine tables.
 
-Each micro-batch (by default one arriving file) is handled as a batch inside
-``foreachBatch``: lines are numbered within their files (a file may span
+Each micro-batch (up to :data:`FILES_PER_TRIGGER` arriving files) is handled
+as a batch inside ``foreachBatch``: lines are numbered within their files (a file may span
 several tasks), a byte-order mark that the line reader dropped is put back,
-every line is validated, and the batch is written as one Parquet file named
-by its batch id into the reports table and, for invalid lines, into the
-quarantine table. A replayed batch (after a failure or a restart from the
+every line is validated, and each input file is written as one Parquet file
+into the reports table (invalid lines of the micro-batch go to one file of
+the quarantine table). A replayed batch (after a failure or a restart from the
 checkpoint) writes the same content under the same names and so replaces its
 earlier output instead of adding to it: no line is lost or written twice.
 
-Each batch file carries the batch id, which later streams use to order
-arrivals. Batches are written one after another, so their files' modification
-times ascend and a file source reading the table takes them in order.
+Each typed file carries its arrival rank in the ``batch`` column, which later
+streams use to order arrivals, and gets a modification time after every
+earlier one, so a file source reading the table (one file per micro-batch)
+sees exactly one input file per micro-batch, in arrival order.
 """
 
 from __future__ import annotations
 
+import time
+import urllib.parse
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import PARSED_LINE_COLUMNS
-from roadwatch.sinks.files import write_single_file
+from roadwatch.sinks.files import HadoopFiles, write_single_file
 from roadwatch.sources.lines import classify_lines, number_lines, split_offsets
 from roadwatch.streaming.sources import text_line_stream
 
 BATCH_COLUMN = "batch"
 
+# Files one ingest micro-batch may take; each still becomes its own batch file.
+FILES_PER_TRIGGER = 16
+
+# Arrival rank of a file: its micro-batch, then its name within the micro-batch.
+_RANK_STRIDE = 1_000_000
 
-def batch_file_name(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}.parquet"
+
+def batch_file_name(batch_id: int, index: int = 0) -> str:
+    return f"batch-{batch_id:012d}-{index:06d}.parquet"
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, reports_dir: str, quarantine_dir: str) -> None:
-    """Validate one micro-batch of raw lines and write its two outputs."""
+    """Validate one micro-batch of raw lines and write its two outputs.
+
+    Every input file becomes one typed batch file (empty when the file has no
+    valid line), named and timestamped in arrival order; the ``batch`` column
+    carries that order. Invalid lines of the micro-batch go to one quarantine
+    file.
+    """
+    spark = lines.sparkSession
     staged = lines.withColumn("row_id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # At most the trigger's file limit: a short list of names.
+        names = sorted(r.file for r in staged.select("file").distinct().collect())
+        rank = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
         numbered = number_lines(staged, split_offsets(staged))
-        classified = classify_lines(numbered).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        name = batch_file_name(batch_id)
+        classified = classify_lines(numbered).withColumn(
+            BATCH_COLUMN, F.lit(batch_id * _RANK_STRIDE) + rank[F.col("file")].cast("long")
+        )
         reports = classified.where("valid").select(*PARSED_LINE_COLUMNS, BATCH_COLUMN)
         quarantine = classified.where("not valid").select("file", "line_no", "line", BATCH_COLUMN)
-        for out_dir, frame in ((reports_dir, reports), (quarantine_dir, quarantine)):
-            write_single_file(frame, out_dir, name, fmt="parquet")
+        _write_per_file(reports, names, batch_id, reports_dir)
+        write_single_file(quarantine, quarantine_dir, batch_file_name(batch_id), fmt="parquet")
     finally:
         staged.unpersist()
 
 
+def _write_per_file(reports: DataFrame, names: list[str], batch_id: int, reports_dir: str) -> None:
+    """One Parquet file per input file, in one Spark job, renamed into place in order."""
+    files = HadoopFiles(reports.sparkSession, reports_dir)
+    staging = files.path(f"_staging-{uuid.uuid4().hex}")
+    (
+        reports.withColumn("_file", F.col("file"))
+        .repartition("_file")
+        .write.partitionBy("_file")
+        .parquet(staging.toString())
+    )
+    written = {}
+    for status in files.children(staging):
+        folder = status.getPath().getName()
+        if folder.startswith("_file="):
+            parts = [c.getPath() for c in files.children(status.getPath()) if c.getPath().getName().startswith("part-")]
+            if parts:
+                written[urllib.parse.unquote(folder[len("_file="):])] = parts[0]
+    stamp = int(time.time() * 1000)
+    for index, name in enumerate(names):
+        target_name = batch_file_name(batch_id, index)
+        if name in written:
+            files.replace(written[name], files.path(target_name))
+        else:
+            write_single_file(reports.limit(0), reports_dir, target_name, fmt="parquet")
+        files.set_mtime(files.path(target_name), stamp + index)
+    files.remove_own(staging)
+
+
 def start_report_ingest(
     spark: SparkSession,
     landing: str,
@@ -55,7 +105,7 @@ def start_report_ingest(
     quarantine_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start ingesting the files of ``landing``; returns the running query."""
     lines = text_line_stream(spark, landing, max_files_per_trigger)
