@@ -2,11 +2,12 @@
 
 Two stages, each a Structured Streaming query with its own checkpoint:
 
-1. **Ingest** (:mod:`roadwatch.streaming.ingest`): every arriving text file
-   is validated into a typed reports table and a quarantine table, one Parquet
-   file per batch.
-2. **Detectors**: three queries read the typed table as a file stream, one
-   batch per micro-batch, and append to their own CSV outputs
+1. **Ingest** (:mod:`roadwatch.streaming.ingest`): arriving text files are
+   validated into a typed reports table (one Parquet file per input file, in
+   arrival order) and a quarantine table.
+2. **Detectors**: three queries read the typed table as a file stream (the
+   average-speed query one input file per micro-batch) and append to their
+   own CSV outputs
    (``speedfines.csv``, ``avgspeedfines.csv``, ``accidents.csv``, each a
    folder of part files written by Spark's exactly-once file sink).
 
