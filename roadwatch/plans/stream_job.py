@@ -111,6 +111,9 @@ def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now:
         AVG_SPEED_FINES_FILE: (lambda r: stream_avg_speed_fines(r), 1),
         ACCIDENTS_FILE: (lambda r: stream_accidents(r, arrival=(BATCH_COLUMN,)), GROUPED_BATCHES),
     }
+    # The detectors may start before the ingest has written anything.
+    files = HadoopFiles(spark, layout.reports)
+    files.fs.mkdirs(files.root)
     queries = []
     for name, (detector, files_per_trigger) in results.items():
         reports = typed_report_stream(spark, layout.reports, INGESTED_SCHEMA, files_per_trigger)
