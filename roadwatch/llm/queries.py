@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination
+from roadwatch.llm import decontamination, simhash
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,9 @@ def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
