@@ -9,7 +9,12 @@ from roadwatch.llm.scratch import materialize
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    """The least neighbour of every node.
+
+    Written out so that joins against it shuffle both sides plainly, which lets
+    Spark split the links of a hub that many nodes share.
+    """
+    return materialize(links.groupBy("node").agg(F.min("other").alias("least")), "least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, simhash
+from roadwatch.llm import decontamination, packing, simhash, token_store
+from roadwatch.llm.scratch import shared_path
+from roadwatch.llm.tokens import default_tokenizer
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and the place in it of every piece of every document."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and read back a digest of each document."""
+    folder = shared_path(spark, "tokens")
+    places = token_store.write_tokens(read_table(spark, tables_dir, "documents"), folder, default_tokenizer())
+    return token_store.stored_digests(places, folder)
