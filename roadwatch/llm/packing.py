@@ -38,7 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for row, ids in enumerate(encoder(tokenizer).encode(part.column("text").to_pylist())):
+            for row, ids in enumerate(encoder(tokenizer).encode(part.column("text"))):
                 ids = np.append(ids, separator_id).astype("<u4")
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(row, i, a, b - a, ids_crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]

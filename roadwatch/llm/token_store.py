@@ -106,7 +106,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int
         writer, before, frame = None, 0, 0
         for part in slices(batches):
             writer = writer or FrameWriter(system.open_output_stream(f"{root}/{file}", compression=None))
-            ids = [np.append(own, end_id).astype("<u4") for own in encoder(tokenizer).encode(part.column("text").to_pylist())]
+            ids = [np.append(own, end_id).astype("<u4") for own in encoder(tokenizer).encode(part.column("text"))]
             for own in ids:
                 writer.add(own.tobytes())
             counts = np.array([len(own) for own in ids])

@@ -2,31 +2,35 @@
 
 Byte-level pair encoding never merges across a single space between two
 visible characters, so a text can be cut there and each piece encoded by
-itself. Pieces repeat a lot: an encoder keeps the ids of those it has seen and
-hands only new ones to the tokenizer.
+itself. Pieces repeat a lot: an encoder keeps the ids of those it has seen,
+found again by a 64-bit hash, and hands only new ones to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from roadwatch.llm.words import hash_runs, text_bytes
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 150_000_000
-PIECE_BYTES = 200
+TABLE_SIZE = 1 << 21
+MOST_PIECES = TABLE_SIZE // 2
 #: The parts of a text that byte-level pair encoding merges within.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes as characters from 256 on.
 SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255) or b == 173)}
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SPACE_SYMBOL = chr(SYMBOLS[32])
+#: Bytes that may begin a character that is white space, and second-last bytes of such characters.
+MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+BEFORE_SPACE_END = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
 
 def default_tokenizer() -> str:
@@ -34,67 +38,97 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts begin, and every single space that surely lies between visible characters."""
+    padded = np.concatenate([[0x20, 0x20], data, [0x20]]).astype(np.uint8)
+    before, last, after = padded[:-3], padded[1:-2], padded[3:]
+    hidden = MAY_BEGIN_SPACE[last] & (last < 0x80) | BEFORE_SPACE_END[before] & (last >= 0x80)
+    begins = (data == 0x20) & ~hidden & ~MAY_BEGIN_SPACE[after]
+    bounds = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[bounds] = begins[0] = True
+    return np.flatnonzero(begins)
+
+
 class Encoder:
     """Encodes texts, remembering the ids of pieces between single spaces."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.model = Tokenizer.from_file(path).model
+        self.part = lru_cache(maxsize=20_000)(self._part)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 18, np.int64)
-        self.bytes = 0
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Ask the tokenizer's model for the ids of pieces not seen before."""
-        tokenize, pieces = self.tokenizer.model.tokenize, list(pieces)
-        encoded = [
-            [token.id for part in PARTS.findall(piece) for token in tokenize(part.encode().decode("latin-1").translate(SYMBOLS))]
-            for piece in pieces
-        ]
-        self._store(pieces, np.array(list(chain.from_iterable(encoded)), np.uint32), np.array([len(x) for x in encoded]))
-
-    def _store(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        have = len(self.known)
-        ends = self.starts[have] + np.cumsum(counts)
+        self.hashes, self.numbers = np.zeros(TABLE_SIZE, np.uint64), np.zeros(TABLE_SIZE, np.int32)
+        self.ids, self.starts, self.pieces = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
+
+    def _part(self, part: str) -> list[int]:
+        symbols = part.encode().decode("latin-1")
+        symbols = symbols.replace(" ", SPACE_SYMBOL) if symbols.isprintable() else symbols.translate(SYMBOLS)
+        return [token.id for token in self.model.tokenize(symbols)]
+
+    def _tokenize(self, text: str) -> list[int]:
+        """Ids of a text from the tokenizer's model, part by part."""
+        if text[1:].isalpha() and text[0] == " ":
+            return self._part(text)
+        return [i for part in PARTS.findall(text) for i in self.part(part)]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each known piece, -1 for the others."""
+        slots = (hashes & np.uint64(TABLE_SIZE - 1)).astype(np.int64)
+        there = self.hashes[slots]
+        found = np.where(there == hashes, self.numbers[slots], -1)
+        left = np.flatnonzero((there != hashes) & (there != 0))
+        while len(left):
+            slots[left] = (slots[left] + 1) % TABLE_SIZE
+            there = self.hashes[slots[left]]
+            same = there == hashes[left]
+            found[left[same]] = self.numbers[slots[left[same]]]
+            left = left[~same & (there != 0)]
+        return found
+
+    def _learn(self, hashes: np.ndarray, encoded: list[list[int]]) -> None:
+        """Remember the ids of new pieces."""
+        stop = self.pieces + len(encoded)
+        ends = self.starts[self.pieces] + np.cumsum([len(x) for x in encoded])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while have + len(pieces) >= len(self.starts):
+        while stop >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.starts[have] : ends[-1]] = ids
-        self.starts[have + 1 : have + len(pieces) + 1] = ends
-        self.known.update(zip(pieces, range(have, have + len(pieces))))
-        self.bytes += sum(map(len, pieces)) + PIECE_BYTES * len(pieces)
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        self.ids[self.starts[self.pieces] : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        self.starts[self.pieces + 1 : stop + 1] = ends
+        slots, numbers = (hashes & np.uint64(TABLE_SIZE - 1)).astype(np.int64), np.arange(self.pieces, stop)
+        while len(slots):
+            free = self.hashes[slots] == 0
+            self.hashes[slots[free]] = hashes[free]
+            placed = self.hashes[slots] == hashes
+            self.numbers[slots[placed]] = numbers[placed]
+            slots, hashes, numbers = (slots[~placed] + 1) % TABLE_SIZE, hashes[~placed], numbers[~placed]
+        self.pieces = stop
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text (null: none); strings of special tokens are ordinary text."""
-        if self.bytes > CACHE_BYTES:
-            self._forget()
-        cut = [_pieces(text) if text else [] for text in texts]
-        pieces = list(chain.from_iterable(cut))
-        which = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(which < 0)
-        if len(new):
-            unknown = [pieces[i] for i in new.tolist()]
-            self._learn(dict.fromkeys(unknown))
-            which[new] = [self.known[p] for p in unknown]
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return [np.zeros(0, np.uint32)] * len(texts)
+        begins = piece_starts(data, offsets)
+        ends = np.append(begins[1:], len(data))
+        hashes = np.maximum(hash_runs(data, begins, ends), np.uint64(1))
+        which = self._find(hashes)
+        unknown = np.flatnonzero(which < 0)
+        if len(unknown):
+            new, first = np.unique(hashes[unknown], return_index=True)
+            if self.pieces + len(new) > MOST_PIECES:
+                self._forget()
+                new, first, unknown = *np.unique(hashes, return_index=True), np.arange(len(hashes))
+            whole = data.tobytes()
+            spans = zip(begins[unknown[first]].tolist(), ends[unknown[first]].tolist())
+            self._learn(new, [self._tokenize(whole[a:b].decode()) for a, b in spans])
+            which[unknown] = self._find(hashes[unknown])
         starts = self.starts[which]
         counts = self.starts[which + 1] - starts
-        ends = np.cumsum(counts)
-        ids = self.ids[np.arange(counts.sum()) + np.repeat(starts - ends + counts, counts)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([len(c) for c in cut])]
-        return np.split(ids, bounds[:-1])
-
-
-def _pieces(text: str) -> list[str]:
-    """A text cut before each single space between visible characters."""
-    visible = text.split()
-    single = len(text) - sum(map(len, visible)) == len(visible) - 1
-    first, *rest = text.split(" ") if single else SINGLE_SPACE.split(text)
-    return [first, *[" " + p for p in rest]]
+        stops = np.cumsum(counts)
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(starts - stops + counts, counts)]
+        return np.split(ids, np.concatenate([[0], stops])[np.searchsorted(begins, offsets[:-1])][1:])
 
 
 @lru_cache(maxsize=1)

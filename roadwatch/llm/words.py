@@ -27,13 +27,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    lower = np.arange(256)
-    lower[65:91] += 32
-    return mix((lower + 1).astype(np.uint64) * BASE)
-
-
-BYTE_VALUES = _byte_values()
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
+FOLDED_VALUES = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
 
 @lru_cache(maxsize=1)
@@ -66,6 +61,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             start = stop
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """64-bit hash of each run ``data[start:end]`` of bytes."""
+    power, inverse = _powers(max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 @dataclass(frozen=True)
 class Words:
     """Words of a slice of texts, in order."""
@@ -99,11 +102,7 @@ def split_words(texts: pa.Array, is_word: np.ndarray) -> Words:
     breaks[offsets] = True
     stops = np.flatnonzero(breaks)
     ends = stops[np.searchsorted(stops, starts, "right")]
-    power, inverse = _powers(max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hash_runs(data, starts, ends, FOLDED_VALUES), np.searchsorted(starts, offsets))
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
