@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, packing, simhash, token_store
+from roadwatch.llm import decontamination, packing, quality, simhash, token_store
 from roadwatch.llm.scratch import shared_path
 from roadwatch.llm.tokens import default_tokenizer
 
@@ -49,3 +49,20 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = shared_path(spark, "tokens")
     places = token_store.write_tokens(read_table(spark, tables_dir, "documents"), folder, default_tokenizer())
     return token_store.stored_digests(places, folder)
+
+
+def _held_out(parts: int):
+    """Whether a document is kept out of training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.fit_quality_model(documents, labels.where(~_held_out(5)))
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        _held_out(5).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"),
+    )

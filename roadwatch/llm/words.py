@@ -90,9 +90,13 @@ class Words:
 
 def split_words(texts: pa.Array, is_word: np.ndarray) -> Words:
     """Split texts into maximal runs of bytes that ``is_word`` marks, and hash them."""
-    data, offsets = text_bytes(texts)
+    return split_runs(*text_bytes(texts), is_word)
+
+
+def split_runs(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
+    """The same for texts, or parts of texts, given as bytes and the offsets between them."""
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
     inside = np.append(is_word[data], False)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
