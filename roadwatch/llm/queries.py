@@ -6,10 +6,10 @@ Each function takes a Spark session and the folder that holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, packing, quality, simhash, token_store
+from roadwatch.llm import decontamination, packing, quality, secret_scan, simhash, token_store
 from roadwatch.llm.scratch import shared_path
 from roadwatch.llm.tokens import default_tokenizer
 
@@ -66,3 +66,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"),
     )
+
+
+def _written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Numbers of spans of the main kinds, a digest of those spans, and all spans."""
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    main = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(_written(main), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials and keys in every document."""
+    return _span_report(secret_scan.find_secrets(read_table(spark, tables_dir, "documents")), ("assign", "access", "hex"))
