@@ -58,25 +58,25 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     rooted = links.join(known.distinct(), ["tree_id", "up"], "left_semi")
     roots = links.join(known.distinct(), ["tree_id", "up"], "left_anti").withColumn("up", F.lit(None).cast(links.schema["up"].dataType))
     state = roots.unionByName(rooted).select("tree_id", "message_id", "up", F.lit(1).cast("long").alias("depth"), F.col("score").alias("total"))
-    jumps, reach, count = [], 1, None
-    while True:
-        state = materialize(state, "replies")
-        count = state.count() if count is None else count
-        open_ended = state.where("up is not null")
-        if reach > count or open_ended.isEmpty():
-            return jumps, state.where("up is null").drop("up")
-        jumps.append(open_ended.select("tree_id", "message_id", "up"))
-        above = state.select(
+    state = materialize(state, "replies")
+    jumps, settled, left = [], state.where("up is null"), state.where("up is not null")
+    for _ in range(state.count().bit_length()):
+        if left.isEmpty():
+            break
+        jumps.append(left.select("tree_id", "message_id", "up"))
+        above = settled.union(left).select(
             "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("rest")
         )
-        state = state.join(above, ["tree_id", "up"], "left").select(
+        moved = left.join(above, ["tree_id", "up"]).select(
             "tree_id",
             "message_id",
             F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"),
+            (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("rest")).alias("total"),
         )
-        reach *= 2
+        moved = materialize(moved, "replies")
+        settled, left = settled.union(moved.where("up is null")), moved.where("up is not null")
+    return jumps, settled.drop("up")
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
