@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.chains import marginals
 from roadwatch.llm.words import SPACE, slices, split_runs, text_bytes
 
 TRAINING_DOCUMENTS = 4000
@@ -80,32 +81,6 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(np.concatenate([own, before, after], 1), length, count)
 
 
-def _marginals(scores: np.ndarray, pairs: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each label of each line, and the expected number of each pair of labels.
-
-    The forward and backward passes go line by line over all documents at once.
-    """
-    order = np.argsort(-count, kind="stable")
-    first = (np.cumsum(count) - count)[order]
-    active = np.searchsorted(-count[order], -np.arange(count.max()), "left")
-    local, step = np.exp(scores - scores.max(1, keepdims=True)), np.exp(pairs)
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    for t, n in enumerate(active):
-        at = first[:n] + t
-        reached = local[at] * (forward[at - 1] @ step if t else 1)
-        forward[at] = reached / reached.sum(1, keepdims=True)
-    expected = np.zeros((2, 2))
-    for t in range(len(active) - 1, 0, -1):
-        at = first[: active[t]] + t
-        ahead = local[at] * backward[at]
-        both = forward[at - 1][:, :, None] * step * ahead[:, None, :]
-        expected += (both / both.sum((1, 2), keepdims=True)).sum(0)
-        back = ahead @ step.T
-        backward[at - 1] = back / back.sum(1, keepdims=True)
-    joint = forward * backward
-    return joint / joint.sum(1, keepdims=True), expected
-
-
 def train(lines: Lines, good: np.ndarray) -> Model:
     """Fit a model to documents labelled 0 or 1 by gradient ascent on the penalised likelihood."""
     centre, scale = lines.features.mean(0), lines.features.std(0) + 1e-6
@@ -117,7 +92,7 @@ def train(lines: Lines, good: np.ndarray) -> Model:
     for step in range(1, STEPS + 1):
         weights, pairs = state[:-4], state[-4:].reshape(2, 2)
         scores = np.stack([np.zeros(len(inputs)), inputs @ weights], 1)
-        chance, expected = _marginals(scores, pairs, lines.count)
+        chance, expected = marginals(scores, pairs, lines.count)
         slope = np.append(inputs.T @ (labels - chance[:, 1]), np.diag(inner) - expected) / len(good) - PENALTY * state
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         state = state + RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -128,7 +103,7 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """Length-weighted probability of good lines in each text."""
     lines = describe_lines(texts)
     good = ((lines.features - model.centre) / model.scale) @ model.weights[:-1] + model.weights[-1]
-    chance, _ = _marginals(np.stack([np.zeros_like(good), good], 1), model.pairs, lines.count)
+    chance, _ = marginals(np.stack([np.zeros_like(good), good], 1), model.pairs, lines.count)
     first = np.cumsum(lines.count) - lines.count
     weight = lines.length + 1.0
     return np.clip(np.add.reduceat(weight * chance[:, 1], first) / np.add.reduceat(weight, first), 0, 1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, packing, quality, secret_scan, simhash, token_store
+from roadwatch.llm import decontamination, packing, personal_data, quality, secret_scan, simhash, token_store
 from roadwatch.llm.scratch import shared_path
 from roadwatch.llm.tokens import default_tokenizer
 
@@ -73,13 +73,21 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Numbers of spans of the main kinds, a digest of those spans, and all spans."""
-    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    main = F.filter("spans", lambda s: s["kind"].isin(*kinds))
-    return found.select("doc_id", *counts, F.sha2(_written(main), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+def _span_report(found: DataFrame, kinds: tuple[str, ...], base: Column) -> DataFrame:
+    """Numbers of base spans of each kind, a digest of the base spans, and all spans."""
+    counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and keys in every document."""
-    return _span_report(secret_scan.find_secrets(read_table(spark, tables_dir, "documents")), ("assign", "access", "hex"))
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = ("assign", "access", "hex")
+    return _span_report(found, kinds, F.filter("spans", lambda s: s["kind"].isin(*kinds)))
+
+
+def personal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, payment cards and phone numbers in every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_tagger(documents))
+    return _span_report(found, personal_data.KINDS, F.col("base"))
