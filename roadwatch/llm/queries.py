@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, packing, personal_data, quality, secret_scan, simhash, token_store
+from roadwatch.llm import decontamination, ngram_model, packing, personal_data, quality, secret_scan, simhash, token_store
 from roadwatch.llm.scratch import shared_path
 from roadwatch.llm.tokens import default_tokenizer
 
@@ -91,3 +91,18 @@ def personal(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     found = personal_data.find_personal_data(documents, personal_data.fit_tagger(documents))
     return _span_report(found, personal_data.KINDS, F.col("base"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model learnt from nine tenths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = ngram_model.train(documents.where(~_held_out(10)))
+    return ngram_model.score_texts(documents, model).select(
+        "doc_id",
+        _held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
