@@ -154,7 +154,7 @@ def near_duplicate_groups(
     rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("group")
     )
-    least = rooted.groupBy("group").agg(F.min("first").alias("component_id"))
+    least = materialize(rooted.groupBy("group").agg(F.min("first").alias("component_id")), "groups")
     return prints.join(rooted.join(least, "group").drop("first"), "fingerprint").select(
         "doc_id", "row", "fingerprint", "group", "component_id"
     )
