@@ -16,7 +16,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_INTEGER = r"^[+-]?[0-9]+$"
+ASCII_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 @functools.lru_cache(maxsize=1)

@@ -16,5 +16,5 @@ def truncated_mph(pos1: str = "pos1", pos2: str = "pos2", time1: str = "time1",
     multiple of the conversion factor. A pass of zero duration has no speed:
     the result is null rather than a division error.
     """
-    whole_mps = F.expr(f"(`{pos2}` - `{pos1}`) div nullif(`{time2}` - `{time1}`, 0)")
+    whole_mps = F.expr(f"(bigint(`{pos2}`) - `{pos1}`) div nullif(bigint(`{time2}`) - `{time1}`, 0)")
     return whole_mps.cast("double") * F.lit(MPS_TO_MPH)

@@ -73,12 +73,13 @@ def stop_windows(
     """For every stopped report, the window of it and up to ``size - 1`` before it.
 
     Columns: ``time1, time2, n, vid, xway, seg, dir, pos``; ``n`` runs
-    1, 2, ..., ``size`` and stays at ``size``. ``by`` adds keys in front (a run
+    1, 2, ..., ``size`` and stays at ``size``. Reports without a vehicle,
+    position or time are left out. ``by`` adds keys in front (a run
     id, say). ``chunk_seconds=None`` uses one plain window per group instead of
     the skew-safe chunked plan.
     """
     group = [*by, "vid", "pos"]
-    stopped = stopped_reports(reports).select(*group, *STOP_ORDER)
+    stopped = stopped_reports(reports).select(*group, *STOP_ORDER).dropna(subset=[*group, "time"])
     if chunk_seconds is None:
         return _plain_stop_windows(stopped, group, size, by)
 
@@ -119,12 +120,9 @@ def stop_windows(
         _last_n(earlier, back).alias("prev"),
     )
 
-    # Every chunk has a summary row. A null-safe join infers no not-null
-    # filters, so the row side stays identical to the input of the summaries
-    # and both read one shared shuffle of the stopped reports.
-    carry = carry.select(*[F.col(k).alias(f"carry_{k}") for k in chunk_keys], "before", "prev")
-    condition = [F.col(k).eqNullSafe(F.col(f"carry_{k}")) for k in chunk_keys]
-    joined = rows.join(carry, on=condition, how="inner")
+    # Every chunk has a summary row, and the keys are those of the window above,
+    # so the row side is joined where it already lies.
+    joined = rows.join(carry, chunk_keys)
     m = F.size("prev")
     i = F.col("i")
     # Index into `prev` of the row `back` places before this one, when the

@@ -75,6 +75,13 @@ def _part_files(files: HadoopFiles, folder) -> list:
     return [s.getPath() for s in files.children(folder) if s.getPath().getName().startswith("part-")]
 
 
+def _only_part(parts: list):
+    """The one part file of a result; more would mean rows left behind."""
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file, found {len(parts)}")
+    return parts[0]
+
+
 def _staging(files: HadoopFiles):
     return files.path(f"_staging-{uuid.uuid4().hex}")
 
@@ -89,12 +96,12 @@ def write_single_file(
     spark = df.sparkSession
     files = HadoopFiles(spark, out_dir)
     staging = _staging(files)
-    opts = CSV_OPTIONS if options is None and fmt == "csv" else (options or {})
+    opts = {**(CSV_OPTIONS if options is None and fmt == "csv" else (options or {})), "maxRecordsPerFile": 0}
     df.repartition(1).write.format(fmt).options(**opts).save(staging.toString())
     target = files.path(name)
     parts = _part_files(files, staging)
     if parts:
-        files.replace(parts[0], target)
+        files.replace(_only_part(parts), target)
     else:
         files.touch(target)
     files.remove_own(staging)
@@ -125,7 +132,7 @@ def write_single_file_per_run(
     spark = df.sparkSession
     files = HadoopFiles(spark, out_root)
     staging = _staging(files)
-    opts = CSV_OPTIONS if options is None and fmt == "csv" else (options or {})
+    opts = {**(CSV_OPTIONS if options is None and fmt == "csv" else (options or {})), "maxRecordsPerFile": 0}
     df.repartition(run_col).write.partitionBy(run_col).format(fmt).options(**opts).save(staging.toString())
     written = set()
     prefix = f"{run_col}="
@@ -136,7 +143,7 @@ def write_single_file_per_run(
         run = urllib.parse.unquote(folder[len(prefix):])
         parts = _part_files(files, status.getPath())
         if parts:
-            files.replace(parts[0], files.path(run, name))
+            files.replace(_only_part(parts), files.path(run, name))
             written.add(run)
     for run in runs:
         if run not in written:

@@ -59,7 +59,7 @@ FROM classified GROUP BY file
 
 # A line whose first eight fields are plain ASCII integers: the common case,
 # checked with one pattern; any further pieces are not looked at.
-ASCII_REPORT_LINE = r"^[+-]?[0-9]+(,[+-]?[0-9]+){7}(,.*)?$"
+ASCII_REPORT_LINE = r"\A[+-]?[0-9]+(,[+-]?[0-9]+){7}(,|\z)"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -114,6 +114,8 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
 
 
 BYTE_ORDER_MARK = "\ufeff"
+# Sizes of compressed files say nothing about the bytes of their lines.
+COMPRESSED_FILE = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -168,7 +170,7 @@ def split_offsets(lines: DataFrame) -> DataFrame:
         "split_start",
         "first_row_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
-        (unaccounted >= 2).alias("bom"),
+        ((unaccounted >= 2) & ~F.col("file").rlike(COMPRESSED_FILE)).alias("bom"),
     )
 
 

@@ -57,6 +57,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, reports_dir: str, quarantine_d
     try:
         # At most the trigger's file limit: a short list of names.
         names = sorted(r.file for r in staged.select("file").distinct().collect())
+        if not names:  # only empty files arrived
+            return
         rank = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
         numbered = number_lines(staged, split_offsets(staged))
         classified = classify_lines(numbered).withColumn(
@@ -78,6 +80,7 @@ def _write_per_file(reports: DataFrame, names: list[str], batch_id: int, reports
         reports.withColumn("_file", F.col("file"))
         .repartition("_file")
         .write.partitionBy("_file")
+        .option("maxRecordsPerFile", 0)
         .parquet(staging.toString())
     )
     written = {}
@@ -91,10 +94,12 @@ def _write_per_file(reports: DataFrame, names: list[str], batch_id: int, reports
     for index, name in enumerate(names):
         target_name = batch_file_name(batch_id, index)
         if name in written:
+            # Timed before it appears, so that a running detector lists files in order.
+            files.set_mtime(written[name], stamp + index)
             files.replace(written[name], files.path(target_name))
         else:
             write_single_file(reports.limit(0), reports_dir, target_name, fmt="parquet")
-        files.set_mtime(files.path(target_name), stamp + index)
+            files.set_mtime(files.path(target_name), stamp + index)
     files.remove_own(staging)
 
 

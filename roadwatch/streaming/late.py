@@ -29,7 +29,9 @@ SELECT z.* FROM zone z JOIN marks m USING (batch) WHERE z.time + 30 <= m.waterma
 """
 
 LATE_COUNTS_SQL = f"""
-SELECT batch, count(*) AS late FROM ({LATE_REPORTS_SQL}) late_reports GROUP BY batch
+SELECT batch, count(l.msg_id) AS late
+FROM (SELECT DISTINCT batch FROM report_stream) delivered LEFT JOIN ({LATE_REPORTS_SQL}) l USING (batch)
+GROUP BY batch
 """
 
 
@@ -60,5 +62,8 @@ def late_zone_reports(
 
 
 def late_counts(delivered: DataFrame) -> DataFrame:
-    """``batch, late``: the number of zone rows each batch drops."""
-    return late_zone_reports(delivered).groupBy("batch").agg(F.count(F.lit(1)).alias("late"))
+    """``batch, late``: the number of zone rows each delivered batch drops, zero included."""
+    late = late_zone_reports(delivered).groupBy("batch").agg(F.count(F.lit(1)).alias("dropped"))
+    return delivered.select("batch").distinct().join(late, "batch", "left").select(
+        "batch", F.coalesce("dropped", F.lit(0).cast("long")).alias("late")
+    )

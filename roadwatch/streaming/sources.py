@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from roadwatch.schema import REPORT_SCHEMA
 
+# Files count as new however old they are when they arrive.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def typed_report_stream(
     spark: SparkSession, landing: str, schema=None, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Typed reports arriving as Parquet files (by default one file per micro-batch)."""
-    reader = spark.readStream.schema(schema or REPORT_SCHEMA)
+    reader = spark.readStream.options(**ANY_AGE).schema(schema or REPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
@@ -25,7 +28,7 @@ def typed_report_stream(
 
 def text_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Raw lines of arriving text files: ``file, file_size, split_start, line``."""
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.options(**ANY_AGE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(landing).select(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from helpers import csv_reports
 from roadwatch.operators.stops import stop_windows
 from roadwatch.schema import REPORT_COLUMNS
-from roadwatch.streaming import detectors
+from roadwatch.streaming import detectors, zone_stream
 from roadwatch.streaming.sources import typed_report_stream
 
 STREAM_SCHEMA = T.StructType(
@@ -131,3 +131,35 @@ def test_stream_stop_windows_match_batch_with_one_batch(spark, scratch_dir, file
     got = sorted(tuple(r) for r in replay.output("stops"))
     want = sorted(tuple(r) for r in stop_windows(csv_reports(spark, ACCIDENT_INPUT)).collect())
     assert got == want
+
+
+ZONE_BATCHES = [
+    [zone_row(100, 1, seg=52, pos=10)],
+    [zone_row(131, 2)],
+    [zone_row(125, 1, seg=56, pos=9000), zone_row(90, 3), zone_row(90, 3)],
+    [(500, 4, 60, 0, 1, 0, 10, 0)],
+    [zone_row(170, 2), zone_row(101, 5), zone_row(101, 5)],
+    [zone_row(400, 6)],
+    [zone_row(401, 6)],
+]
+
+
+@pytest.mark.parametrize(("files_per_trigger", "stop_after"), [(1, None), (10, None), (2, 1), (3, 2), (10, 3)])
+def test_zone_passes_do_not_depend_on_grouping_or_stops(spark, scratch_dir, files_per_trigger, stop_after):
+    replay, out = Replay(spark, scratch_dir), os.path.join(scratch_dir, "passes")
+
+    def run():
+        reports = typed_report_stream(spark, replay.landing, STREAM_SCHEMA, files_per_trigger)
+        zone_stream.start_zone_passes(reports, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+
+    for i, rows in enumerate(ZONE_BATCHES, 1):
+        replay.add(rows)
+        if i == stop_after:
+            run()
+    run()
+    closed = sorted((r.vid, r.time1, r.time2, r.n_reports) for r in zone_stream.read_zone_passes(spark, out).collect())
+    ended = sorted((r.vid, r.time1, r.time2, r.n_reports) for r in zone_stream.read_zone_passes(spark, out, ended=True).collect())
+    late = {r["batch"]: r["late"] for r in zone_stream.read_commits(spark, out).collect()}
+    assert closed == [(1, 100, 125, 2), (2, 131, 131, 1), (2, 170, 170, 1), (5, 101, 101, 2)]
+    assert ended == [*closed, (6, 400, 401, 2)]
+    assert late == {0: 0, 1: 0, 2: 2, 3: 0, 4: 0, 5: 0, 6: 0}
