@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import clock, radar, stops, zone
+from roadwatch.operators import clock, radar, stops, summaries, zone
 from roadwatch.plans import batch_job
 from roadwatch.plans.ingest import shared_root
 from roadwatch.schema import RESULT_FILES
@@ -71,6 +71,21 @@ def run_timestamped_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clock.timestamped_reports(_reports(spark, tables_dir))
 
 
+def run_accident_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident alerts merged into one incident per vehicle and position."""
+    return summaries.accident_sites(_reports(spark, tables_dir))
+
+
+def run_segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed percentiles of every segment per ten minutes."""
+    return summaries.segment_speed_profile(_reports(spark, tables_dir))
+
+
+def run_vehicle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per vehicle over all three detectors."""
+    return summaries.vehicle_records(_reports(spark, tables_dir))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_lines(spark, os.path.join(tables_dir, "report_lines.parquet"))
 

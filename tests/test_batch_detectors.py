@@ -16,6 +16,8 @@ from roadwatch import (
     zone_passes,
     zone_reports,
 )
+from roadwatch.functions.speed import MPS_TO_MPH, truncated_mph
+from roadwatch.sinks.files import write_single_file
 
 RADAR_INPUT = """
 0,1,90,0,1,0,10,52800
@@ -169,3 +171,17 @@ def test_timestamped_reports_do_not_wrap(spark):
     reports = csv_reports(spark, "2147483647,1,0,0,0,0,0,0\n-2147483648,2,0,0,0,0,0,0")
     got = {r.vid: r.event_ts for r in timestamped_reports(reports).collect()}
     assert got[1].year == 2038 and got[2].year == 1901
+
+
+def test_speed_of_extreme_positions(spark):
+    passes = spark.createDataFrame([(-2_000_000_000, 2_000_000_000, 0, 10)], "pos1 int, pos2 int, time1 int, time2 int")
+    assert passes.select(truncated_mph()).first()[0] == 400_000_000 * MPS_TO_MPH
+
+
+def test_single_file_keeps_every_row_under_a_record_limit(spark, scratch_dir):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        path = write_single_file(spark.range(7), scratch_dir, "seven.csv")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert spark.read.text(path).count() == 7

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from collections import Counter
 
@@ -25,6 +26,9 @@ CASES = [
     ("０,１,９５,0,1,0,10,5", True),
     ("٣,1,95,0,1,0,10,5", True),
     ("-2147483648,2147483647,95,0,1,0,10,5", True),
+    ("0,1,95,0,1,0,10,5\r", False),
+    ("0,1,95\r,0,1,0,10,5", False),
+    ("0,1,95,0,1,0,10,5\r,x", False),
     ("0,1,95,0,1,0,10", False),
     ("0,1,95,0,1,0,10,,", False),
     ("0,1,,0,1,0,10,5", False),
@@ -111,3 +115,10 @@ def test_matches_sql(spark, data_dir, scale, name, fn, sql):
     got = Counter(tuple(r) for r in fn(lines).collect())
     want = Counter(tuple(r) for r in duck(tables_dir, sql))
     assert got == want
+
+
+def test_small_compressed_file_keeps_its_first_line(spark, scratch_dir):
+    with gzip.open(os.path.join(scratch_dir, "a.csv.gz"), "wt") as fh:
+        fh.write("0,1,95,0,1,0,10,5\n")
+    found = L.parse_report_lines(L.read_report_files(spark, scratch_dir)).collect()
+    assert [(r["line_no"], r["spd"]) for r in found] == [(1, 95)]

@@ -8,8 +8,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from roadwatch.operators import radar, stops, zone
+from roadwatch.operators import radar, stops, summaries, zone
 from roadwatch.plans import table_jobs
+from roadwatch.streaming import late
 
 CASES = [
     ("speed_fines", table_jobs.run_speed_fines, radar.SPEED_FINES_SQL),
@@ -20,6 +21,10 @@ CASES = [
     ("complete_passes", table_jobs.run_complete_passes, zone.COMPLETE_PASSES_SQL),
     ("stopped_reports", table_jobs.run_stopped_reports, stops.STOPPED_REPORTS_SQL),
     ("stop_windows", table_jobs.run_stop_windows, stops.STOP_WINDOWS_SQL),
+    ("accident_sites", table_jobs.run_accident_sites, summaries.ACCIDENT_SITES_SQL),
+    ("segment_speed_profile", table_jobs.run_segment_speed_profile, summaries.SEGMENT_SPEED_PROFILE_SQL),
+    ("vehicle_records", table_jobs.run_vehicle_records, summaries.VEHICLE_RECORDS_SQL),
+    ("late_counts", table_jobs.run_stream_late_counts, late.LATE_COUNTS_SQL),
 ]
 
 

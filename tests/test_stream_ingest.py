@@ -43,3 +43,17 @@ def test_ingest_files_with_restart(spark, scratch_dir):
     batches = spark.read.parquet(layout.reports).select("file", "batch").distinct().collect()
     order = sorted(batches, key=lambda r: r.batch)
     assert [r.file for r in order] == ["w000.csv", "w001.csv"]
+
+
+def test_old_and_empty_files_are_taken_in(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    layout = stream_job.StreamJobLayout(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+    day = 86_400
+    for name, lines, stamp in (
+        ("w000.csv", ["0,1,95,0,1,0,10,5"], 20_000 * day),
+        ("w001.csv", [], 20_001 * day),
+        ("w002.csv", ["30,1,95,0,1,0,10,5"], 19_980 * day),
+    ):
+        arrive(landing, name, lines, stamp)
+        stream_job.start_ingest(spark, landing, layout).awaitTermination()
+    assert sorted(r["file"] for r in stream_job.read_ingested(spark, layout).collect()) == ["w000.csv", "w002.csv"]
