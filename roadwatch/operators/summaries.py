@@ -11,6 +11,7 @@ from roadwatch.operators.zone import AVG_SPEED_FINES_SQL, avg_speed_fines
 
 PROFILE_SECONDS = 600
 PERCENTS = (15, 50, 85)
+WITNESS_SECONDS = 300
 
 ACCIDENT_SITES_SQL = f"""
 SELECT vid, pos, min(time2) AS first_alert, max(time2) AS last_alert, count(*) AS alerts,
@@ -45,6 +46,13 @@ SELECT vid, count(*) FILTER (WHERE kind = 1) AS speed_fines, max(top) AS top_spe
 FROM events GROUP BY vid
 """
 
+ACCIDENT_WITNESSES_SQL = f"""
+SELECT a.vid, a.pos, a.xway, a.dir, a.seg, r.vid AS witness, min(r.time) AS first_seen, max(r.time) AS last_seen
+FROM ({ACCIDENTS_SQL}) a JOIN position_reports r
+  ON r.xway = a.xway AND r.dir = a.dir AND r.seg = a.seg AND r.vid != a.vid AND r.time BETWEEN a.time1 AND a.time2
+GROUP BY a.vid, a.pos, a.xway, a.dir, a.seg, r.vid
+"""
+
 
 def accident_sites(reports: DataFrame) -> DataFrame:
     """One incident per vehicle and position: its alerts and where to dispatch to.
@@ -89,3 +97,21 @@ def vehicle_records(reports: DataFrame) -> DataFrame:
         F.max("top_avg").alias("top_avg_speed"),
         F.count_if(F.col("kind") == 3).alias("accident_alerts"),
     )
+
+
+def accident_witnesses(reports: DataFrame, span: int = WITNESS_SECONDS) -> DataFrame:
+    """Other vehicles that reported from the segment of an accident while it lasted.
+
+    One row per vehicle and place of an accident and witness, with the witness's
+    first and last such report. Alerts and reports meet by segment and ``span``
+    seconds of time, so no task holds all that a busy segment saw.
+    """
+    place = ["xway", "dir", "seg"]
+    ids = ["vid", "pos", *place]
+    part = F.explode(F.sequence(F.floor(F.col("time1") / span), F.floor(F.col("time2") / span)))
+    alerts = accidents(reports).select(*ids, "time1", "time2").distinct().withColumn("part", part)
+    seen = reports.select(*place, F.col("vid").alias("witness"), "time").distinct().withColumn("part", F.floor(F.col("time") / span))
+    met = alerts.join(seen, [*place, "part"]).where(
+        (F.col("vid") != F.col("witness")) & F.col("time").between(F.col("time1"), F.col("time2"))
+    )
+    return met.groupBy(*ids, "witness").agg(F.min("time").alias("first_seen"), F.max("time").alias("last_seen"))

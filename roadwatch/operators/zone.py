@@ -73,20 +73,6 @@ def zone_reports(
     return reports.where(F.col("seg").between(first_seg, last_seg))
 
 
-def per_report(zone: DataFrame, keys: Sequence[str], first_seg: int, last_seg: int) -> DataFrame:
-    """Each zone report in the shape of a per-second row, for streams."""
-    return zone.select(
-        *keys,
-        "time",
-        F.col("pos").alias("pos1"),
-        F.col("pos").alias("pos2"),
-        (F.col("seg") == first_seg).alias("saw_first"),
-        (F.col("seg") == last_seg).alias("saw_last"),
-        F.lit(1).cast("long").alias("n_reports"),
-        *[c for c in zone.columns if c == "event_ts"],
-    )
-
-
 def _per_second(
     zone: DataFrame, keys: Sequence[str], first_seg: int, last_seg: int
 ) -> DataFrame:
@@ -104,17 +90,14 @@ def sessionize(
     per_second: DataFrame,
     keys: Sequence[str],
     gap_seconds: int = GAP_SECONDS,
-    event_ts: str | None = None,
 ) -> DataFrame:
-    """Merge per-second (or per-report) rows into passes with ``session_window``.
+    """Merge per-second rows into passes with ``session_window``.
 
     Spark's session window gives each row the interval [t, t + gap) and merges
     intervals that overlap or touch, so a gap of exactly ``gap_seconds``
-    continues a pass and one second more splits it. A stream passes
-    ``event_ts``, its watermarked timestamp column.
+    continues a pass and one second more splits it.
     """
-    clock = F.col(event_ts) if event_ts else F.timestamp_seconds("time")
-    session = F.session_window(clock, f"{gap_seconds} seconds")
+    session = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
     return per_second.groupBy(*keys, session).agg(
         F.min("time").alias("time1"),
         F.max("time").alias("time2"),

@@ -22,7 +22,7 @@ from roadwatch.operators.stops import accidents
 from roadwatch.operators.zone import avg_speed_fines
 from roadwatch.plans.ingest import IngestedReports, ingest_files, shared_work_dir
 from roadwatch.schema import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, SPEED_FINES_FILE
-from roadwatch.sinks.files import write_single_file, write_single_file_per_run, write_single_files
+from roadwatch.sinks.files import write_folder, write_single_file_per_run, write_single_files
 
 QUARANTINE_FILE = "quarantine.parquet"
 
@@ -92,16 +92,21 @@ def run_strict_jobs(spark: SparkSession, input_dir: str, out_root: str) -> dict[
         ingested.drop()
 
 
-def run_lenient_job(spark: SparkSession, input_path: str, out_dir: str) -> list[str]:
-    """One run over all input files: set invalid lines aside, write the results.
+def run_lenient_job(spark: SparkSession, input_path: str, out_dir: str, folders: bool = False) -> list[str]:
+    """One run over all input files, plain or compressed: set invalid lines aside, write the results.
 
-    Writes ``speedfines.csv``, ``avgspeedfines.csv``, ``accidents.csv`` and
-    the set-aside lines as ``quarantine.parquet`` (file, line_no, line).
+    Writes ``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv``, each a
+    single file or, with ``folders``, a folder of part files for results too large
+    for one task. The set-aside lines go to the folder ``quarantine.parquet``
+    (file, line_no, line).
     """
     ingested = ingest_files(spark, input_path, shared_work_dir(spark, out_dir))
     try:
-        written = export_results(ingested.reports.drop("file"), out_dir)
-        written.append(write_single_file(ingested.quarantine, out_dir, QUARANTINE_FILE, fmt="parquet"))
-        return written
+        reports = ingested.reports.drop("file")
+        if folders:
+            written = [write_folder(result, out_dir, name) for name, result in detector_results(reports).items()]
+        else:
+            written = export_results(reports, out_dir)
+        return [*written, write_folder(ingested.quarantine, out_dir, QUARANTINE_FILE, fmt="parquet")]
     finally:
         ingested.drop()

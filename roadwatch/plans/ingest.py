@@ -64,7 +64,7 @@ class IngestedReports:
 
     @property
     def offsets(self) -> DataFrame:
-        return split_offsets(self.stored.select("file", "file_size", "split_start", "row_id", "line_bytes"))
+        return split_offsets(self.stored.select("path", "file_size", "split_start", "row_id", "line_bytes"))
 
     @property
     def reports(self) -> DataFrame:
@@ -75,7 +75,7 @@ class IngestedReports:
         most) are removed here.
         """
         ok = self.stored.where(_VALID)
-        return ok.join(bom_first_rows(self.offsets), ["file", "row_id"], "left_anti").select(
+        return ok.join(bom_first_rows(self.offsets), ["path", "row_id"], "left_anti").select(
             "file", *REPORT_COLUMNS
         )
 
@@ -100,7 +100,7 @@ class IngestedReports:
     def bad_files(self) -> DataFrame:
         """Files with at least one invalid line (or a byte-order mark)."""
         invalid = self.stored.where(_INVALID).select("file")
-        marked = bom_first_rows(self.offsets).select("file")
+        marked = self.stored.join(bom_first_rows(self.offsets), ["path", "row_id"], "left_semi").select("file")
         return invalid.union(marked).distinct()
 
     def drop(self) -> None:
@@ -109,7 +109,7 @@ class IngestedReports:
 
 
 def ingest_lines(lines: DataFrame, work_dir: str) -> IngestedReports:
-    """Validate lines (``file, file_size, split_start, row_id, line``) and store them typed.
+    """Validate lines (``path, file, file_size, split_start, row_id, line``) and store them typed.
 
     The raw text is kept for every line (the detectors never read it, so
     column pruning skips it); the quarantine needs it. Its byte length is

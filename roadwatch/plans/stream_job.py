@@ -3,18 +3,16 @@
 Two stages, each a Structured Streaming query with its own checkpoint:
 
 1. **Ingest** (:mod:`roadwatch.streaming.ingest`): arriving text files are
-   validated into a typed reports table (one Parquet file per input file, in
-   arrival order) and a quarantine table.
-2. **Detectors**: three queries read the typed table as a file stream (the
-   average-speed query one input file per micro-batch) and append to their
-   own CSV outputs
-   (``speedfines.csv``, ``avgspeedfines.csv``, ``accidents.csv``, each a
-   folder of part files written by Spark's exactly-once file sink).
+   validated into a typed reports table, numbered in arrival order, and a
+   quarantine table.
+2. **Detectors**: three queries read the typed table as a file stream and
+   append to their own CSV outputs (``speedfines.csv``, ``avgspeedfines.csv``,
+   ``accidents.csv``, each a folder of part files).
 
 Stopping any query and starting it again from its checkpoint continues where
 it stopped, with no row lost or repeated. Input has no natural end on a live
-stream; :func:`seal_landing` adds a closing report after the last file, which
-moves the zone clock past every open pass so that they are all emitted.
+stream; :func:`close_open_passes` adds the fines of vehicles that were still in
+the control zone when it stopped.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.operators.zone import passes_to_speeds, speeds_to_fines
 from roadwatch.schema import (
     ACCIDENTS_FILE,
     AVG_SPEED_FINES_FILE,
@@ -36,14 +35,14 @@ from roadwatch.schema import (
 )
 from roadwatch.sinks.files import HadoopFiles, write_single_file
 from roadwatch.streaming.detectors import (
-    CLOSING_REPORT,
+    state_on_disk,
     stream_accidents,
-    stream_avg_speed_fines,
     stream_speed_fines,
-    zone_clock,
 )
 from roadwatch.streaming.ingest import BATCH_COLUMN, start_report_ingest
+from roadwatch.streaming.late import late_zone_reports
 from roadwatch.streaming.sources import typed_report_stream
+from roadwatch.streaming.zone_stream import read_open_passes, start_zone_passes
 
 INGESTED_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -51,9 +50,10 @@ INGESTED_SCHEMA = T.StructType(
     + [T.StructField(BATCH_COLUMN, T.LongType())]
 )
 
-CLOSING_FILE = "~closing-report.csv"
+# Fines of the passes still open when input ended, beside those of each micro-batch.
+OPEN_PASSES_FILE = "part-open.csv"
 
-# Batch files per micro-batch for the detectors that do not depend on grouping.
+# Batch files per micro-batch; no detector's result depends on the grouping.
 GROUPED_BATCHES = 64
 
 
@@ -72,6 +72,14 @@ class StreamJobLayout:
     def quarantine(self) -> str:
         return os.path.join(self.out_dir, "quarantine")
 
+    @property
+    def numbers(self) -> str:
+        return os.path.join(self.out_dir, "numbers")
+
+    @property
+    def passes(self) -> str:
+        return os.path.join(self.out_dir, "passes")
+
     def output(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
@@ -82,7 +90,7 @@ class StreamJobLayout:
 def start_ingest(spark: SparkSession, landing: str, layout: StreamJobLayout, available_now: bool = True) -> StreamingQuery:
     """Stage 1: text files of ``landing`` into the typed and quarantine tables."""
     return start_report_ingest(
-        spark, landing, layout.reports, layout.quarantine, layout.checkpoint("ingest"), available_now
+        spark, landing, layout.reports, layout.quarantine, layout.numbers, layout.checkpoint("ingest"), available_now
     )
 
 
@@ -94,31 +102,42 @@ def _start_csv(frame: DataFrame, path: str, checkpoint: str, available_now: bool
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with zone_clock(frame.sparkSession):
+    with state_on_disk(frame.sparkSession):
         return writer.start(path)
 
 
+def _pass_fines(passes: DataFrame) -> DataFrame:
+    return speeds_to_fines(passes_to_speeds(passes))
+
+
 def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now: bool = True) -> list[StreamingQuery]:
     """Stage 2: the three detectors over the typed table.
 
-    The zone clock advances once per micro-batch, so average-speed fines take
-    one batch file per micro-batch. Radar fines and stop windows do not depend
-    on how batches are grouped (stop windows order by the batch column), so
-    they take up to :data:`GROUPED_BATCHES` files at a time.
+    Average-speed fines are written once for every micro-batch, under a name of
+    its own, so one that runs again replaces its file.
     """
-    results = {
-        SPEED_FINES_FILE: (lambda r: stream_speed_fines(r), GROUPED_BATCHES),
-        AVG_SPEED_FINES_FILE: (lambda r: stream_avg_speed_fines(r), 1),
-        ACCIDENTS_FILE: (lambda r: stream_accidents(r, arrival=(BATCH_COLUMN,)), GROUPED_BATCHES),
-    }
     # The detectors may start before the ingest has written anything.
     files = HadoopFiles(spark, layout.reports)
     files.fs.mkdirs(files.root)
-    queries = []
-    for name, (detector, files_per_trigger) in results.items():
-        reports = typed_report_stream(spark, layout.reports, INGESTED_SCHEMA, files_per_trigger)
-        queries.append(_start_csv(detector(reports), layout.output(name), layout.checkpoint(name), available_now))
-    return queries
+    reports = typed_report_stream(spark, layout.reports, INGESTED_SCHEMA, GROUPED_BATCHES)
+    results = {
+        SPEED_FINES_FILE: stream_speed_fines(reports),
+        ACCIDENTS_FILE: stream_accidents(reports, arrival=(BATCH_COLUMN,)),
+    }
+    queries = [
+        _start_csv(fines, layout.output(name), layout.checkpoint(name), available_now) for name, fines in results.items()
+    ]
+    output = layout.output(AVG_SPEED_FINES_FILE)
+    files.fs.mkdirs(HadoopFiles(spark, output).root)
+    zone = start_zone_passes(
+        reports,
+        layout.passes,
+        layout.checkpoint(AVG_SPEED_FINES_FILE),
+        available_now=available_now,
+        numbered=True,
+        publish=lambda passes, epoch: write_single_file(_pass_fines(passes), output, f"part-{epoch:012d}.csv"),
+    )
+    return [*queries, zone]
 
 
 def run_stream_job(spark: SparkSession, landing: str, out_dir: str, checkpoint_root: str) -> StreamJobLayout:
@@ -134,31 +153,20 @@ def run_stream_job(spark: SparkSession, landing: str, out_dir: str, checkpoint_r
     return layout
 
 
-def seal_landing(spark: SparkSession, landing: str) -> None:
-    """Mark the end of input with a closing report file after every other file.
+def close_open_passes(spark: SparkSession, layout: StreamJobLayout) -> None:
+    """Write the fines of passes that are still open, for use when input has ended.
 
-    The report is valid, in the zone and far in the future; no detector
-    reports it, and once it is through, every open zone pass is emitted.
-    Nothing can be added to the stream afterwards without being late.
+    If more reports arrive after all, run this again after them: the file is
+    replaced by the fines of the passes that are open then.
     """
-    files = HadoopFiles(spark, landing)
-    line = ",".join(str(CLOSING_REPORT[c]) for c in REPORT_COLUMNS) + "\n"
-    target = files.path(CLOSING_FILE)
-    stream = files.fs.create(target, True)
-    stream.write(bytearray(line.encode("utf-8")))
-    stream.close()
-
-
-def seal_typed_landing(spark: SparkSession, landing: str, schema: T.StructType) -> None:
-    """Mark the end of a typed report stream with a closing report file."""
-    values = {**CLOSING_REPORT, "msg_id": -1, BATCH_COLUMN: 2**31 - 1}
-    row = spark.range(1).select(
-        *[
-            (F.current_timestamp().cast(f.dataType) if f.name not in values else F.lit(values[f.name]).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-    write_single_file(row, landing, "~closing-report.parquet", fmt="parquet")
+    fines = _pass_fines(read_open_passes(spark, layout.passes))
+    write_single_file(fines, layout.output(AVG_SPEED_FINES_FILE), OPEN_PASSES_FILE)
+
+
+def read_late_reports(spark: SparkSession, layout: StreamJobLayout) -> DataFrame:
+    """The zone reports that the average-speed fines ignore as late, with file and line number."""
+    reports = spark.read.schema(INGESTED_SCHEMA).parquet(layout.reports)
+    return late_zone_reports(reports).select(*PARSED_LINE_COLUMNS)
 
 
 def read_stream_outputs(spark: SparkSession, layout: StreamJobLayout) -> DataFrame:

@@ -76,6 +76,11 @@ def run_accident_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.accident_sites(_reports(spark, tables_dir))
 
 
+def run_accident_witnesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that reported from the segment of an accident while it lasted."""
+    return summaries.accident_witnesses(_reports(spark, tables_dir))
+
+
 def run_segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed percentiles of every segment per ten minutes."""
     return summaries.segment_speed_profile(_reports(spark, tables_dir))

@@ -1,4 +1,7 @@
-"""Named result files.
+"""Named result files and folders.
+
+Large results are written as folders of part files with :func:`write_folder`.
+The other functions write single files.
 
 Spark writes a directory of part files, one per task. The job's output is
 one file per result with a fixed name, so a result is written with
@@ -53,6 +56,11 @@ class HadoopFiles:
         overwrite = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
         self._ctx.rename(src, dst, _rename_options(self._jvm, overwrite))
 
+    def move(self, src, dst) -> None:
+        """Rename ``src`` to ``dst``, which must not exist."""
+        if not self.fs.rename(src, dst):
+            raise RuntimeError(f"could not rename {src} to {dst}")
+
     def set_mtime(self, path, millis: int) -> None:
         self.fs.setTimes(path, millis, -1)
 
@@ -71,11 +79,11 @@ def _rename_options(jvm, option):
     return array
 
 
-def _part_files(files: HadoopFiles, folder) -> list:
+def part_files(files: HadoopFiles, folder) -> list:
     return [s.getPath() for s in files.children(folder) if s.getPath().getName().startswith("part-")]
 
 
-def _only_part(parts: list):
+def only_part(parts: list):
     """The one part file of a result; more would mean rows left behind."""
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file, found {len(parts)}")
@@ -99,9 +107,9 @@ def write_single_file(
     opts = {**(CSV_OPTIONS if options is None and fmt == "csv" else (options or {})), "maxRecordsPerFile": 0}
     df.repartition(1).write.format(fmt).options(**opts).save(staging.toString())
     target = files.path(name)
-    parts = _part_files(files, staging)
+    parts = part_files(files, staging)
     if parts:
-        files.replace(_only_part(parts), target)
+        files.replace(only_part(parts), target)
     else:
         files.touch(target)
     files.remove_own(staging)
@@ -113,6 +121,21 @@ def write_single_files(results: dict[str, DataFrame], out_dir: str) -> list[str]
     return [write_single_file(df, out_dir, name) for name, df in results.items()]
 
 
+def write_folder(df: DataFrame, out_dir: str, name: str, fmt: str = "csv", options: dict | None = None) -> str:
+    """Write ``df`` as a folder ``out_dir/name`` of part files, one or more per task.
+
+    A folder of that name from an earlier run makes way for the new one but is
+    kept, as ``_earlier-<id>-<name>``. Returns the path written.
+    """
+    files = HadoopFiles(df.sparkSession, out_dir)
+    staging, target = _staging(files), files.path(name)
+    df.write.format(fmt).options(**(CSV_OPTIONS if options is None and fmt == "csv" else (options or {}))).save(staging.toString())
+    if files.fs.exists(target):
+        files.move(target, files.path(f"_earlier-{uuid.uuid4().hex}-{name}"))
+    files.move(staging, target)
+    return target.toString()
+
+
 def write_single_file_per_run(
     df: DataFrame,
     run_col: str,
@@ -141,9 +164,9 @@ def write_single_file_per_run(
         if not status.isDirectory() or not folder.startswith(prefix):
             continue
         run = urllib.parse.unquote(folder[len(prefix):])
-        parts = _part_files(files, status.getPath())
+        parts = part_files(files, status.getPath())
         if parts:
-            files.replace(_only_part(parts), files.path(run, name))
+            files.replace(only_part(parts), files.path(run, name))
             written.add(run)
     for run in runs:
         if run not in written:

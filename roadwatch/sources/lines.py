@@ -12,8 +12,11 @@ a line even though no detector reads ``lane``.
 
 from __future__ import annotations
 
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.functions.ints import decimal_digit_map, split_pieces, strict_int
 from roadwatch.schema import PARSED_LINE_COLUMNS, REPORT_COLUMNS
@@ -114,14 +117,27 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
 
 
 BYTE_ORDER_MARK = "\ufeff"
-# Sizes of compressed files say nothing about the bytes of their lines.
-COMPRESSED_FILE = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+COMPRESSED_FILE = r"\.(gz|bz2|zst|lz4)\z"
+
+
+@F.pandas_udf(T.BooleanType())
+def _starts_with_mark(paths: pd.Series) -> pd.Series:
+    """Whether each compressed file begins with a byte-order mark; null paths give null."""
+
+    def check(path: str | None) -> bool | None:
+        if path is None:
+            return None
+        storage, name = FileSystem.from_uri(path)
+        with storage.open_input_stream(name, compression="detect") as stream:
+            return stream.read(3) == BYTE_ORDER_MARK.encode()
+
+    return paths.map(check, na_action="ignore").astype("boolean")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with the file name and the split they were read from.
 
-    Columns: ``file`` (name only), ``file_size``, ``split_start`` (byte offset
+    Columns: ``path``, ``file`` (name only), ``file_size``, ``split_start`` (byte offset
     of the split), ``row_id`` (increasing within a split, in line order) and
     ``line``. Lines end at ``\\n`` only. Line numbers follow from these with
     :func:`number_lines`; a file may be split over many tasks.
@@ -134,6 +150,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("lineSep", "\n")
         .text(path)
         .select(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -152,25 +169,29 @@ def split_offsets(lines: DataFrame) -> DataFrame:
     saves reading the line text. ``bom`` is true when the file holds
     two or three bytes more than its lines and newlines account for: the
     reader dropped a leading byte-order mark (three bytes; two when the last
-    line has no newline).
+    line has no newline). The sizes of compressed files do not tell, so their
+    first bytes are read.
     """
     line_bytes = F.col("line_bytes") if "line_bytes" in lines.columns else F.octet_length("line")
-    per_split = lines.groupBy("file", "split_start").agg(
+    per_split = lines.groupBy("path", "split_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("row_id").alias("first_row_id"),
         F.sum(line_bytes + F.lit(1)).alias("bytes"),
         F.max("file_size").alias("file_size"),
     )
-    by_file = Window.partitionBy("file").orderBy("split_start")
+    by_file = Window.partitionBy("path").orderBy("split_start")
     earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unaccounted = F.col("file_size") - F.sum("bytes").over(whole)
+    packed = F.col("path").rlike(COMPRESSED_FILE) & (F.col("split_start") == F.lit(0))
     return per_split.select(
-        "file",
+        "path",
         "split_start",
         "first_row_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
-        ((unaccounted >= 2) & ~F.col("file").rlike(COMPRESSED_FILE)).alias("bom"),
+        F.when(F.col("path").rlike(COMPRESSED_FILE), F.coalesce(_starts_with_mark(F.when(packed, F.col("path"))), F.lit(False)))
+        .otherwise(unaccounted >= 2)
+        .alias("bom"),
     )
 
 
@@ -181,8 +202,8 @@ def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     and is marked ``bom_restored``.
     """
     line_no = F.col("row_id") - F.col("first_row_id") + F.col("offset") + F.lit(1)
-    keep = [c for c in lines.columns if c not in ("file", "file_size", "split_start", "row_id", "line", "line_bytes")]
-    numbered = lines.join(offsets, ["file", "split_start"]).withColumn("line_no", line_no.cast("int"))
+    keep = [c for c in lines.columns if c not in ("path", "file", "file_size", "split_start", "row_id", "line", "line_bytes")]
+    numbered = lines.join(offsets, ["path", "split_start"]).withColumn("line_no", line_no.cast("int"))
     restored = F.col("bom") & (F.col("line_no") == F.lit(1))
     return numbered.select(
         "file",
@@ -194,9 +215,9 @@ def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def bom_first_rows(offsets: DataFrame) -> DataFrame:
-    """``file, row_id`` of the first lines that lost a byte-order mark (few rows)."""
+    """``path, row_id`` of the first lines that lost a byte-order mark (few rows)."""
     return offsets.where(F.col("bom") & (F.col("split_start") == F.lit(0))).select(
-        "file", F.col("first_row_id").alias("row_id")
+        "path", F.col("first_row_id").alias("row_id")
     )
 
 

@@ -1,14 +1,7 @@
 """The detectors over a stream of typed reports.
 
 * Radar fines are a filter and a projection: stateless, any batch split.
-* Zone passes use Spark's session window in ``append`` mode. The watermark is
-  defined on the zone reports only (out-of-zone reports must not move the
-  clock) and trails the greatest zone time of earlier micro-batches by one
-  second. A zone report whose interval ``[time, time + 30)`` ends at or before
-  the watermark is dropped as late, and a pass is emitted, once, when its
-  last time plus 30 s is at or before the watermark. The one-second delay
-  keeps a pass open while another vehicle's report at exactly ``last + 30``
-  moves the watermark.
+* Zone passes are in :mod:`roadwatch.streaming.zone_stream`.
 * Stop windows keep, per vehicle and position, the last three stopped times
   and how many stopped reports came before, with ``applyInPandasWithState``.
   State never expires: four stops may be hours apart. Within a micro-batch a
@@ -30,44 +23,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import STOP_ORDER, WINDOW_SIZE, windows_to_accidents
-from roadwatch.operators.zone import (
-    AVG_SPEED_LIMIT,
-    FIRST_SEGMENT,
-    GAP_SECONDS,
-    LAST_SEGMENT,
-    TRIP_KEYS,
-    passes_to_speeds,
-    per_report,
-    sessionize,
-    speeds_to_fines,
-    zone_reports,
-)
-from roadwatch.schema import STOP_WINDOW_COLUMNS, ZONE_PASS_COLUMNS
-
-# Watermark delay behind the greatest zone time seen in earlier micro-batches.
-WATERMARK_DELAY = "1 second"
-
-# A report that closes every open pass when input ends: far in the future, in
-# the middle of the zone so that it moves the zone clock, and at a speed that
-# no detector reports (neither above the limit nor stopped).
-CLOSING_REPORT = {"time": 2**31 - 1, "vid": -1, "spd": 1, "xway": 0, "lane": 0, "dir": 0, "seg": 54, "pos": 0}
-
-
-# Decide lateness against the watermark of the current micro-batch, as the
-# pass rule requires, rather than that of the micro-batch before it. Spark
-# reads the setting when a query starts.
-CURRENT_WATERMARK_FOR_LATE_ROWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+from roadwatch.schema import STOP_WINDOW_COLUMNS
+
+# State of long-running streams is kept on local disk, not on the executor heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
 
 @contextlib.contextmanager
-def zone_clock(spark):
-    """Start streaming queries inside this block to get the zone stream's late rule.
+def state_on_disk(spark):
+    """Streaming queries started inside this block keep their state on disk.
 
-    The setting also limits each query to one stateful operator, which every
-    detector here respects; the session's earlier values come back afterwards.
+    Spark reads the setting when a query starts; the session's earlier value
+    comes back afterwards.
     """
-    previous = {k: spark.conf.get(k, None) for k in CURRENT_WATERMARK_FOR_LATE_ROWS}
-    for key, value in CURRENT_WATERMARK_FOR_LATE_ROWS.items():
+    previous = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
     try:
         yield
@@ -84,47 +57,6 @@ def stream_speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFram
     return speed_fines(reports, limit)
 
 
-def stream_zone_passes(
-    reports: DataFrame,
-    first_seg: int = FIRST_SEGMENT,
-    last_seg: int = LAST_SEGMENT,
-    gap_seconds: int = GAP_SECONDS,
-    watermark_delay: str = WATERMARK_DELAY,
-) -> DataFrame:
-    """Every pass the stream closes, complete or not (``append`` mode)."""
-    zone = (
-        zone_reports(reports, first_seg, last_seg)
-        .withColumn("event_ts", F.timestamp_seconds("time"))
-        .withWatermark("event_ts", watermark_delay)
-    )
-    rows = per_report(zone, TRIP_KEYS, first_seg, last_seg)
-    return sessionize(rows, TRIP_KEYS, gap_seconds, event_ts="event_ts").select(*ZONE_PASS_COLUMNS)
-
-
-def late_rows_per_batch(query) -> dict[int, int]:
-    """Zone reports a running zone-pass query dropped as late, per micro-batch.
-
-    Read from the query's recent progress reports (Spark keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` of them); a monitoring
-    listener can record them all. Rows that share a vehicle, highway,
-    direction and second are combined before the late check, so a re-sent
-    copy of a late report may count once.
-    """
-    dropped = {}
-    for progress in query.recentProgress:
-        operators = progress.get("stateOperators") or []
-        dropped[progress["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in operators)
-    return dropped
-
-
-def stream_avg_speed_fines(
-    reports: DataFrame, limit: float = AVG_SPEED_LIMIT, watermark_delay: str = WATERMARK_DELAY
-) -> DataFrame:
-    """Average-speed fines of the passes the stream closes."""
-    passes = stream_zone_passes(reports, watermark_delay=watermark_delay)
-    return speeds_to_fines(passes_to_speeds(passes), limit)
-
-
 _STOP_STATE = "recent ARRAY<INT>, seen BIGINT"
 _STOP_OUTPUT = "time1 INT, time2 INT, n INT, vid INT, xway INT, seg INT, dir INT, pos INT"
 

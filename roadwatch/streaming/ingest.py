@@ -1,24 +1,24 @@
 """Continuous ingest of arriving report files into typed and quarantine tables.
 
-Each micro-batch (up to :data:`FILES_PER_TRIGGER` arriving files) is handled
-as a batch inside ``foreachBatch``: lines are numbered within their files (a file may span
-several tasks), a byte-order mark that the line reader dropped is put back,
-every line is validated, and each input file is written as one Parquet file
-into the reports table (invalid lines of the micro-batch go to one file of
-the quarantine table). A replayed batch (after a failure or a restart from the
+Each micro-batch (all files that have arrived) is handled as a batch inside
+``foreachBatch``: lines are numbered within their files (a file may span several
+tasks), a byte-order mark that the line reader dropped is put back, and every
+line is validated. Each input file with valid lines becomes one Parquet file of
+the reports table; invalid lines of the micro-batch go to one file of the
+quarantine table. A replayed batch (after a failure or a restart from the
 checkpoint) writes the same content under the same names and so replaces its
 earlier output instead of adding to it: no line is lost or written twice.
 
-Each typed file carries its arrival rank in the ``batch`` column, which later
-streams use to order arrivals, and gets a modification time after every
-earlier one, so a file source reading the table (one file per micro-batch)
-sees exactly one input file per micro-batch, in arrival order.
+Files are arrival batches, numbered from 0 without gaps: by name among those that
+are present together, whatever their modification times. The ``batch`` column
+carries the number, and a number missing from the reports table is a file without
+valid lines. Typed files appear in this order, each timed after the one before, so
+a file source reads them in this order too.
 """
 
 from __future__ import annotations
 
 import time
-import urllib.parse
 import uuid
 
 from pyspark import StorageLevel
@@ -27,79 +27,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import PARSED_LINE_COLUMNS
-from roadwatch.sinks.files import HadoopFiles, write_single_file
+from roadwatch.sinks.files import HadoopFiles, only_part, part_files, write_single_file
 from roadwatch.sources.lines import classify_lines, number_lines, split_offsets
 from roadwatch.streaming.sources import text_line_stream
 
 BATCH_COLUMN = "batch"
 
-# Files one ingest micro-batch may take; each still becomes its own batch file.
-FILES_PER_TRIGGER = 16
 
-# Arrival rank of a file: its micro-batch, then its name within the micro-batch.
-_RANK_STRIDE = 1_000_000
+def batch_file_name(number: int) -> str:
+    return f"batch-{number:012d}.parquet"
 
 
-def batch_file_name(batch_id: int, index: int = 0) -> str:
-    return f"batch-{batch_id:012d}-{index:06d}.parquet"
+def _first_number(spark: SparkSession, epoch: int, numbers_dir: str) -> int:
+    """The number after those that earlier micro-batches gave out."""
+    if epoch == 0:
+        return 0
+    return spark.read.parquet(f"{numbers_dir}/{batch_file_name(epoch - 1)}").first()["next"]
 
 
-def ingest_batch(lines: DataFrame, batch_id: int, reports_dir: str, quarantine_dir: str) -> None:
-    """Validate one micro-batch of raw lines and write its two outputs.
-
-    Every input file becomes one typed batch file (empty when the file has no
-    valid line), named and timestamped in arrival order; the ``batch`` column
-    carries that order. Invalid lines of the micro-batch go to one quarantine
-    file.
-    """
+def ingest_batch(lines: DataFrame, epoch: int, reports_dir: str, quarantine_dir: str, numbers_dir: str) -> None:
+    """Validate one micro-batch of raw lines and write its typed reports and invalid lines."""
     spark = lines.sparkSession
     staged = lines.withColumn("row_id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # At most the trigger's file limit: a short list of names.
+        # One short name for each file that arrived, as the file source itself keeps.
         names = sorted(r.file for r in staged.select("file").distinct().collect())
-        if not names:  # only empty files arrived
-            return
-        rank = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
-        numbered = number_lines(staged, split_offsets(staged))
-        classified = classify_lines(numbered).withColumn(
-            BATCH_COLUMN, F.lit(batch_id * _RANK_STRIDE) + rank[F.col("file")].cast("long")
-        )
-        reports = classified.where("valid").select(*PARSED_LINE_COLUMNS, BATCH_COLUMN)
-        quarantine = classified.where("not valid").select("file", "line_no", "line", BATCH_COLUMN)
-        _write_per_file(reports, names, batch_id, reports_dir)
-        write_single_file(quarantine, quarantine_dir, batch_file_name(batch_id), fmt="parquet")
+        first = _first_number(spark, epoch, numbers_dir)
+        if names:  # else only empty files arrived
+            numbers = spark.createDataFrame(list(enumerate(names, first)), f"{BATCH_COLUMN} BIGINT, file STRING")
+            classified = classify_lines(number_lines(staged, split_offsets(staged))).join(numbers, "file")
+            _write_per_file(classified.where("valid").select(*PARSED_LINE_COLUMNS, BATCH_COLUMN), reports_dir)
+            quarantine = classified.where("not valid").select("file", "line_no", "line", BATCH_COLUMN)
+            write_single_file(quarantine, quarantine_dir, batch_file_name(epoch), fmt="parquet")
+        given = spark.createDataFrame([(first + len(names),)], "next BIGINT")
+        write_single_file(given, numbers_dir, batch_file_name(epoch), fmt="parquet")
     finally:
         staged.unpersist()
 
 
-def _write_per_file(reports: DataFrame, names: list[str], batch_id: int, reports_dir: str) -> None:
-    """One Parquet file per input file, in one Spark job, renamed into place in order."""
+def _write_per_file(reports: DataFrame, reports_dir: str) -> None:
+    """One Parquet file per arrival batch, in one Spark job, renamed into place in order."""
     files = HadoopFiles(reports.sparkSession, reports_dir)
     staging = files.path(f"_staging-{uuid.uuid4().hex}")
     (
-        reports.withColumn("_file", F.col("file"))
-        .repartition("_file")
-        .write.partitionBy("_file")
+        reports.withColumn("_batch", F.col(BATCH_COLUMN))
+        .repartition("_batch")
+        .write.partitionBy("_batch")
         .option("maxRecordsPerFile", 0)
         .parquet(staging.toString())
     )
     written = {}
     for status in files.children(staging):
         folder = status.getPath().getName()
-        if folder.startswith("_file="):
-            parts = [c.getPath() for c in files.children(status.getPath()) if c.getPath().getName().startswith("part-")]
-            if parts:
-                written[urllib.parse.unquote(folder[len("_file="):])] = parts[0]
+        if folder.startswith("_batch="):
+            written[int(folder.removeprefix("_batch="))] = only_part(part_files(files, status.getPath()))
     stamp = int(time.time() * 1000)
-    for index, name in enumerate(names):
-        target_name = batch_file_name(batch_id, index)
-        if name in written:
-            # Timed before it appears, so that a running detector lists files in order.
-            files.set_mtime(written[name], stamp + index)
-            files.replace(written[name], files.path(target_name))
-        else:
-            write_single_file(reports.limit(0), reports_dir, target_name, fmt="parquet")
-            files.set_mtime(files.path(target_name), stamp + index)
+    for index, number in enumerate(sorted(written)):
+        # Timed before it appears, so that a running detector lists files in order.
+        files.set_mtime(written[number], stamp + index)
+        files.replace(written[number], files.path(batch_file_name(number)))
     files.remove_own(staging)
 
 
@@ -108,15 +94,15 @@ def start_report_ingest(
     landing: str,
     reports_dir: str,
     quarantine_dir: str,
+    numbers_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Start ingesting the files of ``landing``; returns the running query."""
-    lines = text_line_stream(spark, landing, max_files_per_trigger)
+    lines = text_line_stream(spark, landing)
     writer = (
         lines.writeStream.foreachBatch(
-            lambda frame, batch_id: ingest_batch(frame, batch_id, reports_dir, quarantine_dir)
+            lambda frame, epoch: ingest_batch(frame, epoch, reports_dir, quarantine_dir, numbers_dir)
         )
         .option("checkpointLocation", checkpoint)
     )

@@ -40,7 +40,7 @@ def batch_watermarks(delivered: DataFrame, first_seg: int = FIRST_SEGMENT, last_
     """``batch, watermark``: the zone clock each batch is compared with (null for none)."""
     per_batch = zone_reports(delivered, first_seg, last_seg).groupBy("batch").agg(F.max("time").alias("top"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch", (F.max("top").over(earlier) - F.lit(delay_seconds)).alias("watermark"))
+    return per_batch.select("batch", (F.max("top").over(earlier).cast("long") - F.lit(delay_seconds)).alias("watermark"))
 
 
 def late_zone_reports(
@@ -57,7 +57,7 @@ def late_zone_reports(
     """
     marks = batch_watermarks(delivered, first_seg, last_seg)
     zone = zone_reports(delivered, first_seg, last_seg)
-    late = zone.join(marks, "batch").where(F.col("time") + F.lit(gap_seconds) <= F.col("watermark"))
+    late = zone.join(marks, "batch").where(F.col("time").cast("long") + F.lit(gap_seconds) <= F.col("watermark"))
     return late.select(*delivered.columns)
 
 

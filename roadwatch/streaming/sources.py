@@ -1,8 +1,7 @@
 """Streaming sources: arriving report files in a landing folder.
 
-Spark's file source takes new files in modification-time order; with
-``maxFilesPerTrigger=1`` every file is one micro-batch, which is what gives
-the batch-by-batch watermark of the average-speed stream its meaning.
+Spark's file source takes new files in modification-time order. Text files are
+taken all at once, so that the ingest can put them in order by name.
 """
 
 from __future__ import annotations
@@ -26,12 +25,11 @@ def typed_report_stream(
     return reader.parquet(landing)
 
 
-def text_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Raw lines of arriving text files: ``file, file_size, split_start, line``."""
+def text_line_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Raw lines of arriving text files: ``path, file, file_size, split_start, line``."""
     reader = spark.readStream.options(**ANY_AGE).option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(landing).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),

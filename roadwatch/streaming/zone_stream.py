@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -30,7 +31,7 @@ PASS_SCHEMA = (
     "vid INT, xway INT, dir INT, time1 INT, time2 INT, pos1 INT, pos2 INT, "
     "saw_first BOOLEAN, saw_last BOOLEAN, n_reports BIGINT, open BOOLEAN"
 )
-COMMIT_SCHEMA = "epoch BIGINT, folder STRING, batch INT, top INT, clock INT, late BIGINT"
+COMMIT_SCHEMA = "epoch BIGINT, folder STRING, batch BIGINT, top INT, clock INT, late BIGINT"
 SPANS = ["time1", "time2", "pos1", "pos2", "saw_first", "saw_last", "n_reports"]
 
 
@@ -91,11 +92,17 @@ def start_zone_passes(
     last_seg: int = LAST_SEGMENT,
     gap_seconds: int = GAP_SECONDS,
     available_now: bool = True,
+    numbered: bool = False,
+    publish: Callable[[DataFrame, int], object] | None = None,
 ):
     """Start a query that keeps the zone passes of a report stream under ``folder``.
 
     ``reports`` has the eight report columns and ``batch``, the arrival batch;
-    micro-batches hold whole batches in ascending order. Returns the query.
+    micro-batches hold whole batches in ascending order. With ``numbered``,
+    batches count up by one and a missing number is a batch without reports, which
+    closes passes like any other. ``publish`` is called with the passes that each
+    micro-batch closes and its number, again with the same ones if it runs again.
+    Returns the query.
     """
     spark = reports.sparkSession
 
@@ -109,11 +116,15 @@ def start_zone_passes(
         if not tops:
             return
         top, clock, clocks = (last["top"], last["clock"], []) if last else (None, None, [])
+        number = last["batch"] if last else None
         for row in tops:
             before, clock = clock, None if top is None else top - 1
+            if numbered and number is not None and row["batch"] > number + 1:
+                before = clock
+            number = row["batch"]
             top = max((t for t in (top, row["top"]) if t is not None), default=None)
             clocks.append((row["batch"], top, clock, before))
-        marks = F.broadcast(spark.createDataFrame(clocks, "batch INT, top INT, clock INT, clock_before INT"))
+        marks = F.broadcast(spark.createDataFrame(clocks, "batch BIGINT, top INT, clock INT, clock_before INT"))
         zone = arrived.where(in_zone).join(marks, "batch")
         late = F.coalesce(F.col("time").cast("long") + gap_seconds <= F.col("clock"), F.lit(False))
         seconds = zone.where(~late).groupBy(*TRIP_KEYS, "batch", "clock_before", "time").agg(
@@ -129,6 +140,9 @@ def start_zone_passes(
             rows = rows.unionByName(known, allowMissingColumns=True)
         name = f"passes-{epoch:09d}-{uuid.uuid4().hex}"
         rows.groupBy(*TRIP_KEYS).applyInPandas(_advance(clock, gap_seconds), PASS_SCHEMA).write.parquet(os.path.join(folder, name))
+        if publish:
+            passes = spark.read.schema(PASS_SCHEMA).parquet(os.path.join(folder, name))
+            publish(passes.where("not open").select(*ZONE_PASS_COLUMNS), epoch)
         dropped = {r["batch"]: r["late"] for r in zone.where(late).groupBy("batch").agg(F.count("*").alias("late")).collect()}
         commit = [(epoch, name, batch, top, clock, dropped.get(batch, 0)) for batch, top, clock, _ in clocks]
         spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, "commits"))
@@ -137,13 +151,20 @@ def start_zone_passes(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_open_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """The passes that are still open after the last micro-batch."""
+    last = read_commits(spark, folder).orderBy(F.desc("epoch")).first()
+    if not last:
+        return spark.createDataFrame([], PASS_SCHEMA).select(*ZONE_PASS_COLUMNS)
+    passes = spark.read.schema(PASS_SCHEMA).parquet(os.path.join(folder, last["folder"]))
+    return passes.where("open").select(*ZONE_PASS_COLUMNS)
+
+
 def read_zone_passes(spark: SparkSession, folder: str, ended: bool = False) -> DataFrame:
     """The passes that the stream has closed; with ``ended``, also those still open when input ended."""
     folders = [r["folder"] for r in read_commits(spark, folder).select("epoch", "folder").distinct().orderBy("epoch").collect()]
     if not folders:
         return spark.createDataFrame([], PASS_SCHEMA).select(*ZONE_PASS_COLUMNS)
-    reader = spark.read.schema(PASS_SCHEMA)
-    closed = reader.parquet(*(os.path.join(folder, name) for name in folders)).where("not open")
-    if ended:
-        closed = closed.union(reader.parquet(os.path.join(folder, folders[-1])).where("open"))
-    return closed.select(*ZONE_PASS_COLUMNS)
+    stored = spark.read.schema(PASS_SCHEMA).parquet(*(os.path.join(folder, name) for name in folders))
+    closed = stored.where("not open").select(*ZONE_PASS_COLUMNS)
+    return closed.union(read_open_passes(spark, folder)) if ended else closed

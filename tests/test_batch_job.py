@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
 
 from roadwatch.plans import batch_job
+from roadwatch.schema import RESULT_FILES
 from test_batch_detectors import ACCIDENT_EXPECTED, ACCIDENT_INPUT, AVERAGE_INPUT, RADAR_INPUT
 
 
@@ -103,3 +105,19 @@ def test_lenient_job_sets_bad_lines_aside(spark, scratch_dir):
         ("w000.csv", 4, ""),
         ("w001.csv", 3, "0,1,95.0,0,1,0,10,5"),
     ]
+
+
+def test_compressed_files_give_folders_of_part_files(spark, scratch_dir):
+    # Made-up files of one name in two folders; the second begins with a byte-order mark.
+    stops = [f"{t},7,0,1,1,0,3,50" for t in (0, 30, 60, 90)]
+    for folder, lines in (("a", stops[:2]), ("b", ["\ufeff0,2,95,3,2,1,11,58080", *stops[2:], "0,2,95,3,2,1,11,58080"])):
+        os.makedirs(os.path.join(scratch_dir, "in", folder))
+        with gzip.open(os.path.join(scratch_dir, "in", folder, "r.csv.gz"), "wt", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(lines) + "\n")
+    out = os.path.join(scratch_dir, "out")
+    for _ in range(2):
+        batch_job.run_lenient_job(spark, os.path.join(scratch_dir, "in", "*"), out, folders=True)
+        lines = {name: [r.value for r in spark.read.text(os.path.join(out, name)).collect()] for name in RESULT_FILES}
+        assert lines == {"speedfines.csv": ["0,2,3,11,1,95"], "avgspeedfines.csv": [], "accidents.csv": ["0,90,7,1,3,0,50"]}
+        bad = spark.read.parquet(os.path.join(out, "quarantine.parquet")).collect()
+        assert [tuple(r) for r in bad] == [("r.csv.gz", 1, "\ufeff0,2,95,3,2,1,11,58080")]

@@ -37,12 +37,47 @@ def test_ingest_files_with_restart(spark, scratch_dir):
         ("w001.csv", 1, "time,vid,spd,xway,lane,dir,seg,pos"),
         ("w002.csv", 1, "90,2,0,0,x,0,10,5"),
     ]
-    # One typed file per input file, the last one empty, in arrival order.
-    names = sorted(n for n in os.listdir(layout.reports) if n.startswith("batch-"))
-    assert len(names) == 3
-    batches = spark.read.parquet(layout.reports).select("file", "batch").distinct().collect()
-    order = sorted(batches, key=lambda r: r.batch)
-    assert [r.file for r in order] == ["w000.csv", "w001.csv"]
+    # Every file has a number, also the last one, which has no valid line.
+    tables = [spark.read.parquet(path).select("file", "batch") for path in (layout.reports, layout.quarantine)]
+    numbers = sorted(tuple(r) for r in tables[0].union(tables[1]).distinct().collect())
+    assert numbers == [("w000.csv", 0), ("w001.csv", 1), ("w002.csv", 2)]
+
+
+def test_files_are_numbered_by_name_whatever_their_times(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    layout = stream_job.StreamJobLayout(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+    for name, stamp in (("w002.csv", 1_000), ("w000.csv", 1_020), ("w001.csv", 1_010)):
+        arrive(landing, name, ["0,1,95,0,1,0,10,5"], stamp)
+    stream_job.start_ingest(spark, landing, layout).awaitTermination()
+    typed = spark.read.parquet(layout.reports).select("batch", "file").collect()
+    assert sorted(tuple(r) for r in typed) == [(0, "w000.csv"), (1, "w001.csv"), (2, "w002.csv")]
+
+
+def test_stream_job_gives_the_same_fines_wherever_it_stops(spark, scratch_dir):
+    # A pass through the zone in two reports, the second arriving after the clock has moved on.
+    files = {
+        "w000.csv": ["100,1,60,0,1,0,52,0", "0,2,95,0,1,0,10,5"],
+        "w001.csv": ["131,3,60,0,1,0,54,0"],
+        "w002.csv": ["120,1,60,0,1,0,56,900", "bad line"],
+        "w003.csv": ["bad line"],
+        "w004.csv": ["400,4,60,0,1,0,52,0", "420,4,60,0,1,0,56,900", "50,5,60,0,1,0,54,0"],
+    }
+    for stops in ((), (1, 2), (3,)):
+        root = os.path.join(scratch_dir, f"run-{len(stops)}")
+        landing, out, checkpoints = (os.path.join(root, p) for p in ("landing", "out", "ck"))
+        for i, (name, lines) in enumerate(files.items()):
+            arrive(landing, name, lines, 1_000 + i)
+            if i in stops:
+                stream_job.run_stream_job(spark, landing, out, checkpoints)
+        layout = stream_job.run_stream_job(spark, landing, out, checkpoints)
+        stream_job.close_open_passes(spark, layout)
+        lines = sorted(tuple(r) for r in stream_job.read_stream_outputs(spark, layout).collect())
+        assert [(name, line.rsplit(",", 1)[0]) for name, line in lines] == [
+            ("avgspeedfines.csv", "100,120,1,0,0"),
+            ("avgspeedfines.csv", "400,420,4,0,0"),
+            ("speedfines.csv", "0,2,0,10,0"),
+        ]
+        assert [(r.file, r.line_no) for r in stream_job.read_late_reports(spark, layout).collect()] == [("w004.csv", 3)]
 
 
 def test_old_and_empty_files_are_taken_in(spark, scratch_dir):

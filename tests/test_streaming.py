@@ -42,7 +42,7 @@ class Replay:
 
     def run(self, build, name, files_per_trigger=1):
         reports = typed_report_stream(self.spark, self.landing, STREAM_SCHEMA, files_per_trigger)
-        with detectors.zone_clock(self.spark):
+        with detectors.state_on_disk(self.spark):
             query = (
                 build(reports)
                 .writeStream.format("parquet")
@@ -64,46 +64,59 @@ def zone_row(time, vid, seg=54, pos=0, xway=0, dir_=0):
     return (time, vid, 60, xway, 1, dir_, seg, pos)
 
 
-def closing_row():
-    r = detectors.CLOSING_REPORT
-    return tuple(r[c] for c in REPORT_COLUMNS)
+def run_zone(replay, **options):
+    reports = typed_report_stream(replay.spark, replay.landing, STREAM_SCHEMA, 1)
+    out = os.path.join(replay.root, "passes")
+    zone_stream.start_zone_passes(reports, out, os.path.join(replay.root, "ck-passes"), **options).awaitTermination()
+    return out
 
 
-def passes_of(replay):
-    return sorted((r.vid, r.time1, r.time2, r.n_reports) for r in replay.output("passes"))
+def passes_of(replay, out, ended=False):
+    passes = zone_stream.read_zone_passes(replay.spark, out, ended).collect()
+    return sorted((r.vid, r.time1, r.time2, r.n_reports) for r in passes)
 
 
 def test_pass_survives_the_boundary_second(spark, scratch_dir):
     replay = Replay(spark, scratch_dir)
     for rows in ([zone_row(100, 1)], [zone_row(130, 2)], [zone_row(130, 3)], [zone_row(130, 1)], [zone_row(1000, 9)]):
         replay.add(rows)
-    replay.run(detectors.stream_zone_passes, "passes")
-    # Vehicle 9's pass is still open: nothing has moved the clock past it.
-    assert passes_of(replay) == [(1, 100, 130, 2), (2, 130, 130, 1), (3, 130, 130, 1)]
-    replay.add([closing_row()])
-    replay.run(detectors.stream_zone_passes, "passes")
-    assert passes_of(replay)[-1] == (9, 1000, 1000, 1)
+    out = run_zone(replay)
+    # Nothing has moved the clock past 130 before the last batch, and 1000 counts from the next one.
+    assert passes_of(replay, out) == []
+    replay.add([zone_row(1001, 9)])
+    run_zone(replay)
+    assert passes_of(replay, out) == [(1, 100, 130, 2), (2, 130, 130, 1), (3, 130, 130, 1)]
+    assert passes_of(replay, out, ended=True)[-1] == (9, 1000, 1001, 2)
 
 
 def test_late_rows_use_the_clock_of_earlier_batches(spark, scratch_dir):
     replay = Replay(spark, scratch_dir)
     # Batch 2: the clock is 1999 (greatest earlier zone time 2000, less one
     # second), so 1950 + 30 <= 1999 is late and 1990 is not.
-    for rows in ([zone_row(1000, 1)], [zone_row(2000, 2)], [zone_row(1950, 3), zone_row(1990, 4)], [closing_row()]):
+    for rows in ([zone_row(1000, 1)], [zone_row(2000, 2)], [zone_row(1950, 3), zone_row(1990, 4)]):
         replay.add(rows)
-    query = replay.run(detectors.stream_zone_passes, "passes")
-    vids = {p[0] for p in passes_of(replay)}
-    assert 3 not in vids and {1, 2, 4} <= vids
-    dropped = detectors.late_rows_per_batch(query)
-    assert sum(dropped.values()) == 1 and dropped[2] == 1
+    out = run_zone(replay)
+    vids = {p[0] for p in passes_of(replay, out, ended=True)}
+    assert vids == {1, 2, 4}
+    assert {r["batch"]: r["late"] for r in zone_stream.read_commits(spark, out).collect()} == {0: 0, 1: 0, 2: 1}
 
 
 def test_out_of_zone_reports_do_not_move_the_clock(spark, scratch_dir):
+    replay = Replay(spark, scratch_dir)
+    for rows in ([zone_row(100, 1)], [zone_row(1000, 9, seg=10)], [zone_row(1001, 9, seg=10)]):
+        replay.add(rows)
+    assert passes_of(replay, run_zone(replay)) == []
+
+
+@pytest.mark.parametrize(("numbered", "want"), [(False, [(1, 100, 120, 2)]), (True, [(1, 100, 100, 1), (1, 120, 120, 1)])])
+def test_missing_numbers_can_stand_for_batches_without_reports(spark, scratch_dir, numbered, want):
     replay = Replay(spark, scratch_dir)
     replay.add([zone_row(100, 1)])
-    replay.add([zone_row(1000, 9, seg=10)])
-    replay.run(detectors.stream_zone_passes, "passes")
-    assert passes_of(replay) == []
+    replay.add([zone_row(131, 2)])
+    replay.count += 1  # batch 2 has no reports, yet closes the pass that ended at 100
+    replay.add([zone_row(120, 1)])
+    out = run_zone(replay, numbered=numbered)
+    assert [p for p in passes_of(replay, out, ended=True) if p[0] == 1] == want
 
 
 def test_stream_stop_windows_across_batches_and_restart(spark, scratch_dir):
