@@ -22,6 +22,7 @@ CASES = [
     ("stopped_reports", table_jobs.run_stopped_reports, stops.STOPPED_REPORTS_SQL),
     ("stop_windows", table_jobs.run_stop_windows, stops.STOP_WINDOWS_SQL),
     ("accident_sites", table_jobs.run_accident_sites, summaries.ACCIDENT_SITES_SQL),
+    ("accident_witnesses", table_jobs.run_accident_witnesses, summaries.ACCIDENT_WITNESSES_SQL),
     ("segment_speed_profile", table_jobs.run_segment_speed_profile, summaries.SEGMENT_SPEED_PROFILE_SQL),
     ("vehicle_records", table_jobs.run_vehicle_records, summaries.VEHICLE_RECORDS_SQL),
     ("late_counts", table_jobs.run_stream_late_counts, late.LATE_COUNTS_SQL),
