@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.llm.scratch import free_name
 from roadwatch.llm.words import ALPHANUMERIC, Words, grams, slices, split_words
 
 WINDOW = 13
 GRAM = 6
 CONTAMINATED_SHARE = 20
-ITEMS = "_matching_items"
 
 
 def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +107,11 @@ def hit_words(document: Words, item: Words) -> np.ndarray:
     return np.cumsum(hit)[:-1] > 0
 
 
-def _measured(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-    """Per document of a slice: its words, its hit words and the items that hit it."""
+def _measured(part: pa.RecordBatch, items: str) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+    """Per document of a slice: its words, its hit words and the items that hit it, of those in column ``items``."""
     words = split_words(part.column("text"), ALPHANUMERIC)
     hits, found = np.zeros(len(part), np.int64), [[] for _ in range(len(part))]
-    candidates = part.column(ITEMS)
+    candidates = part.column(items)
     for i in np.flatnonzero(candidates.is_valid().to_numpy(zero_copy_only=False)):
         document = Words(words.hash[words.first[i] : words.first[i + 1]], np.array([0, words.count[i]]))
         hit = np.zeros(len(document.hash), bool)
@@ -124,18 +124,19 @@ def _measured(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[list[s
     return words.count, hits, [sorted({x for x in ids if x is not None}) for ids in found]
 
 
-def _with_candidates(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents with, in ``ITEMS``, the items that share a fingerprint with each."""
+def _with_candidates(documents: DataFrame, items: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with one more column, the items that share a fingerprint with each, and its name."""
+    owner, found = free_name(documents, "_of"), free_name(documents, "_items")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     prints = items.mapInArrow(_item_prints, "item_id string, text string, size int, print long")
     short = sorted(r["size"] for r in prints.where(F.col("size") < WINDOW).select("size").distinct().collect())
     own = documents.select("doc_id", "text").mapInArrow(
         _document_prints(short), documents.select("doc_id").schema.add("print", "long")
     )
-    pairs = own.join(prints, "print").groupBy(F.col("doc_id").alias("_of")).agg(
-        F.collect_set(F.struct("item_id", "text")).alias(ITEMS)
+    pairs = own.join(prints, "print").groupBy(F.col("doc_id").alias(owner)).agg(
+        F.collect_set(F.struct("item_id", "text")).alias(found)
     )
-    return documents.join(pairs, F.col("doc_id").eqNullSafe(F.col("_of")), "left").drop("_of")
+    return documents.join(pairs, F.col("doc_id").eqNullSafe(F.col(owner)), "left").drop(owner), found
 
 
 def benchmark_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -147,14 +148,16 @@ def benchmark_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
     items count once.
     """
 
+    candidates, found_in = _with_candidates(documents.select("doc_id", "text"), items)
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            n_words, n_hit, found = _measured(part)
+            n_words, n_hit, found = _measured(part, found_in)
             columns = [part.column("doc_id"), pa.array(n_words), pa.array(n_hit), pa.array(found, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "item_ids"])
 
     schema = documents.select("doc_id").schema.add("n_words", "long").add("n_hit", "long").add("item_ids", T.ArrayType(T.StringType()))
-    return _with_candidates(documents.select("doc_id", "text"), items).mapInArrow(measure, schema)
+    return candidates.mapInArrow(measure, schema)
 
 
 def is_contaminated(n_words, n_hit):
@@ -165,9 +168,11 @@ def is_contaminated(n_words, n_hit):
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
 
+    candidates, found_in = _with_candidates(documents, items)
+
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            n_words, n_hit, _ = _measured(part)
-            yield part.drop_columns([ITEMS]).filter(pa.array(~is_contaminated(n_words, n_hit)))
+            n_words, n_hit, _ = _measured(part, found_in)
+            yield part.drop_columns([found_in]).filter(pa.array(~is_contaminated(n_words, n_hit)))
 
-    return _with_candidates(documents, items).mapInArrow(keep, documents.schema)
+    return candidates.mapInArrow(keep, documents.schema)

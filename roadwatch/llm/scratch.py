@@ -24,6 +24,14 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that no column of ``df`` has, for a column that an operator adds for a while."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared folder once and return it read back."""
     path = shared_path(df.sparkSession, name)

@@ -4,10 +4,11 @@ Fingerprints are embedded as vectors of small bit counts: each pair of
 neighbouring bits becomes a coordinate of 0, 1 or 2. The Manhattan distance of
 two such vectors never exceeds the number of differing bits, so it is a cheap
 lower bound. A grid join finds all pairs within a Manhattan distance of ``r``:
-the coordinates are cut into ``r + 3`` ranges, of which a pair within reach
-agrees on at least three, so every such pair shares a cell of one of the grids
-that three ranges span. Pairs are then checked by Manhattan distance and by the
-exact number of differing bits.
+the coordinates are cut into ``r + k`` ranges, of which a pair within reach
+agrees on at least ``k``, so every such pair shares a cell of one of the grids
+that ``k`` ranges span. More fingerprints take a greater ``k``, which gives more
+grids with smaller cells and the same pairs. Pairs are then checked by Manhattan
+distance and by the exact number of differing bits.
 
 The coordinates are stored as filled bits (0: 00, 1: 01, 2: 11), which makes
 the Manhattan distance the bit count of an exclusive or.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
-from roadwatch.llm.scratch import materialize
+from roadwatch.llm.scratch import free_name, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -33,6 +35,9 @@ CELL_LIMIT = 2000
 SEED = 42
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LOW_BITS = 0x5555555555555555
+COORDINATES = 32
+COMPARISONS_PER_ROW = 100
+SPANNING_RANGES = range(3, 9)
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -73,11 +78,25 @@ def _signed(bits: int) -> int:
     return bits - 2**64 if bits >= 2**63 else bits
 
 
-def _grid_masks(max_distance: int) -> list[int]:
-    """For each grid, the bits of the three ranges of coordinates that span it."""
-    ranges = np.array_split(np.arange(32), max_distance + 3)
+def grid_ranges(fingerprints: int, max_distance: int) -> int:
+    """How many ranges should span a grid for the least work.
+
+    Every grid costs a shuffled row for each fingerprint and a comparison with
+    each neighbour in its cell. A coordinate holds one and a half bits.
+    """
+
+    def work(spanning: int) -> float:
+        neighbours = fingerprints / 2 ** (1.5 * COORDINATES * spanning / (max_distance + spanning))
+        return comb(max_distance + spanning, spanning) * (COMPARISONS_PER_ROW + neighbours)
+
+    return min(SPANNING_RANGES, key=work)
+
+
+def _grid_masks(max_distance: int, spanning: int) -> list[int]:
+    """For each grid, the bits of the ranges of coordinates that span it."""
+    ranges = np.array_split(np.arange(COORDINATES), max_distance + spanning)
     bits = [sum(3 << int(2 * c) for c in part) for part in ranges]
-    return [_signed(sum(chosen)) for chosen in combinations(bits, 3)]
+    return [_signed(sum(chosen)) for chosen in combinations(bits, spanning)]
 
 
 def _spanning_links(max_distance: int):
@@ -99,18 +118,23 @@ def _spanning_links(max_distance: int):
     return link
 
 
-def links_within(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_limit: int = CELL_LIMIT) -> DataFrame:
+def links_within(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_limit: int = CELL_LIMIT, spanning: int | None = None
+) -> DataFrame:
     """Links that join all distinct fingerprints within ``max_distance`` bits.
 
     Cells of up to ``cell_limit`` fingerprints give every pair within reach.
     Larger cells are cut into blocks, and each pair of blocks gives links that
-    join the same fingerprints without listing all pairs.
+    join the same fingerprints without listing all pairs. ``spanning`` ranges span
+    a grid, by default as many as suit the number of fingerprints.
     """
+    if spanning is None:
+        spanning = grid_ranges(prints.agg(F.approx_count_distinct("fingerprint")).first()[0], max_distance)
     high = F.shiftrightunsigned("fingerprint", 1).bitwiseAND(F.lit(LOW_BITS))
     low = F.col("fingerprint").bitwiseAND(F.lit(LOW_BITS))
     counts = high.bitwiseOR(low).bitwiseOR(F.shiftleft(high.bitwiseAND(low), 1))
     points = prints.select("fingerprint").distinct().select("fingerprint", counts.alias("counts"))
-    grids = F.array(*(F.col("counts").bitwiseAND(F.lit(m)) for m in _grid_masks(max_distance)))
+    grids = F.array(*(F.col("counts").bitwiseAND(F.lit(m)) for m in _grid_masks(max_distance, spanning)))
     cells = points.select("fingerprint", "counts", F.posexplode(grids).alias("grid", "cell"))
     shared = cells.withColumn("size", F.count("*").over(Window.partitionBy("grid", "cell"))).where("size > 1")
     shared = materialize(shared, "cells")
@@ -170,6 +194,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    kept = groups.groupBy("group").agg(F.min(order).alias("kept")).select(F.col("kept.row").alias("_row"))
-    rows = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(documents, "_row")
+    kept = groups.groupBy("group").agg(F.min(order).alias("kept")).select(F.col("kept.row").alias(row))
+    rows = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
