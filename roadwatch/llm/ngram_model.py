@@ -1,13 +1,15 @@
-"""Language model over word pairs, kept in Elias-Fano coded tries.
-
-The probability of a word after another is ``(c(a b) + k p(b)) / (c(a) + k)``,
-where ``c`` are counts over the whole training corpus and ``p`` is the smoothed
-frequency of the word alone. Pairs are dealt by hash into shards of even size,
-so the pairs of a common word are spread over all of them. A shard is a trie of
-two levels: the hashes of first words, with monotone pointers to their
-successors, and each successor's hash and quantised probability. Shards are
-files in a shared folder that tasks map into memory, and a pair is looked up
-within the range of its first word's successors.
+"""Language model over runs of three words, kept in Elias-Fano coded tries.
+
+The probability of a word ``w`` after ``a b`` is ``(c(a b w) + k p(w | b)) / (c(a b) + k)``,
+that after ``b`` alone ``(c(b w) + k p(w)) / (c(b) + k)``, where ``c`` are counts
+over the whole training corpus and ``p(w)`` is the smoothed frequency of the word
+alone. A run that no training text has thus falls back to the shorter one.
+
+Pairs are dealt by hash into shards of even size, so the pairs of a common word
+are spread over all of them. A shard is a trie of two levels: the hashes of pairs
+and their counts, with monotone pointers to the words that follow, and each
+following word's hash and count. Shards are files in a shared folder that tasks
+map into memory.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ END_WORD = np.uint64(1)
 ADDED = 0.1
 PRIOR_WEIGHT = 2.0
 SUCCESSOR_BYTES = 5
-QUANTUM = 4096
 FLUSH_WORDS = 3_000_000
+SCORED_BYTES = 8_000_000
+LARGE = 255
+WORDS, PAIRS = 0, 1
 
 
 def with_ends(words: Words) -> Words:
@@ -43,59 +47,103 @@ def with_ends(words: Words) -> Words:
     return Words(hashes, words.first + np.arange(len(words.first)))
 
 
-def pair_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word (for a first word the end of a text), and the hash of the two."""
+def _join(parts: list[Words]) -> Words:
+    """The words of several slices of texts as those of one."""
+    starts = np.cumsum([0, *(len(p.hash) for p in parts)])
+    first = [p.first[:-1] + start for p, start in zip(parts, starts)]
+    return Words(np.concatenate([p.hash for p in parts]), np.concatenate([*first, starts[-1:]]))
+
+
+def pair_keys(words: Words) -> np.ndarray:
+    """The hash of each word and the one before it, which for a first word is the end of a text."""
     before = np.concatenate([[END_WORD], words.hash[:-1]]).astype(np.uint64)
     before[words.first[:-1]] = END_WORD
-    return before, mix(before * BASE + words.hash)
+    return mix(before * BASE + words.hash)
+
+
+def _successors(words: Words) -> np.ndarray:
+    """The word after each word; the end of a text follows itself."""
+    after = np.append(words.hash[1:], END_WORD)
+    after[words.first[1:] - 1] = END_WORD
+    return after
+
+
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - 8 * SUCCESSOR_BYTES)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key; it rises with the key."""
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def _deal(columns: list[np.ndarray], keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Count equal keys and pack the columns and counts of each shard into one row."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    counts = np.diff(np.append(first, len(keys))).astype("<u4")
-    columns = [c[order[first]].astype("<u8") for c in columns]
-    bounds = np.searchsorted(_shard(keys[first], shards), np.arange(shards + 1))
-    rows = [(s, a, b) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+def _least_key(shard: int, shards: int) -> np.uint64:
+    return np.uint64(-(-(shard << 32) // shards) << 32)
+
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest bytes of all values, then the next ones and so on, so that the empty ones compress."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<u8").ravel()
+
+
+def _deal(level: int, keys: np.ndarray, after: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Count equal keys with equal successors and pack those of each shard into one row."""
+    order = np.argsort(keys >> np.uint64(24) << np.uint64(24) | after >> np.uint64(40))
+    keys, after = keys[order], _shortened(after[order])
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (after[1:] != after[:-1])))
+    counts = np.diff(np.append(first, len(keys)))
+    keys, after = keys[first], after[first]
+    bounds = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(np.array([b - a], "<u8").tobytes() + b"".join(c[a:b].tobytes() for c in [*columns, counts])) for _, a, b in rows]
-    return pa.RecordBatch.from_arrays([pa.array([s for s, _, _ in rows], pa.int32()), pa.array(packed, pa.binary())], ["shard", "counts"])
+    rows = []
+    for shard, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if b > a:
+            steps = np.append(keys[a], keys[a + 1 : b] - keys[a : b - 1])
+            rows.append((shard, compress(_planes(steps, 8) + _planes(after[a:b], SUCCESSOR_BYTES) + _planes(counts[a:b], 4))))
+    columns = [pa.array([level] * len(rows), pa.int32()), pa.array([s for s, _ in rows], pa.int32()), pa.array([c for _, c in rows], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["level", "shard", "counts"])
 
 
-def _unpack(table: pa.Table, columns: int) -> list[np.ndarray]:
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, successors and counts of a shard, sorted and each once."""
     parts = []
     for packed in table.column("counts"):
-        raw = zstandard.ZstdDecompressor().decompress(packed.as_py())
-        size = int(np.frombuffer(raw, "<u8", 1)[0])
-        wide = np.frombuffer(raw, "<u8", size * columns, 8).reshape(columns, size)
-        parts.append([*wide, np.frombuffer(raw, "<u4", size, 8 + 8 * size * columns)])
-    return [np.concatenate(c) for c in zip(*parts)]
+        raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), np.uint8).reshape(12 + SUCCESSOR_BYTES, -1)
+        steps, after, counts = map(_from_planes, np.split(raw, [8, 8 + SUCCESSOR_BYTES]))
+        parts.append((np.cumsum(steps, dtype=np.uint64), after, counts))
+    keys, after, counts = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(after)
+    order = order[np.argsort(keys[order], kind="stable")]
+    keys, after = keys[order], after[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (after[1:] != after[:-1])))
+    return keys[first], after[first], np.add.reduceat(counts[order].astype(np.int64), first)
 
 
-def _counter(shards: int, pairs: bool):
-    """Counts of words, or of pairs of words, gathered over many texts before they are shuffled."""
+def _counter(shards: int):
+    """Counts of words, and of pairs with the word after them, gathered over many texts before they are shuffled."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in slices(batches):
             words = with_ends(split_words(part.column("text"), ~SPACE))
-            held.append([*pair_keys(words), words.hash] if pairs else [words.hash, mix(words.hash)])
+            held.append((words.hash, pair_keys(words), _successors(words)))
             size += len(words.hash)
             if size > FLUSH_WORDS:
-                yield _flush(held)
+                yield from _flush(held)
                 held, size = [], 0
         if held:
-            yield _flush(held)
+            yield from _flush(held)
 
-    def _flush(held: list[list[np.ndarray]]) -> pa.RecordBatch:
-        first, keys, *rest = (np.concatenate(c) for c in zip(*held))
-        return _deal([first, *rest], keys, shards)
+    def _flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        hashes, keys, after = (np.concatenate(c) for c in zip(*held))
+        yield _deal(WORDS, hashes, np.zeros_like(hashes), shards)
+        yield _deal(PAIRS, keys, after, shards)
 
     return count
 
@@ -143,6 +191,19 @@ def _code(arrays: dict[str, np.ndarray], name: str) -> EliasFano:
     return EliasFano(*(arrays[f"{name}.{k}"] for k in ("low", "high", "ones")), *map(int, arrays[f"{name}.shape"]))
 
 
+def _coded_counts(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in a byte each, those that need more beside them."""
+    large = np.flatnonzero(counts >= LARGE)
+    return {name: np.minimum(counts, LARGE).astype(np.uint8), f"{name}.at": large, f"{name}.large": counts[large]}
+
+
+def _read_counts(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    counts = arrays[name][at].astype(np.int64)
+    large = np.flatnonzero(counts == LARGE)
+    counts[large] = arrays[f"{name}.large"][np.searchsorted(arrays[f"{name}.at"], at[large])]
+    return counts
+
+
 @dataclass(frozen=True)
 class Level:
     """The files of one level of the model by shard."""
@@ -150,31 +211,19 @@ class Level:
     folder: str
     files: tuple[str | None, ...]
 
-    def look_up(self, keys: np.ndarray, search, default) -> np.ndarray:
-        """``search(arrays, chosen)`` for the keys of each shard, put together."""
-        found = np.full(len(keys), default)
-        shard = _shard(keys, len(self.files))
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(len(self.files) + 1))
-        for file, a, b in zip(self.files, bounds, bounds[1:]):
+    def find(self, keys: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], int, np.ndarray]]:
+        """For each shard its arrays, its first one of the sorted ``keys``, and the places of its keys, -1 for unknown ones."""
+        shards = len(self.files)
+        bounds = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
+        for shard, (file, a, b) in enumerate(zip(self.files, bounds, bounds[1:])):
             if b > a and file:
-                found[order[a:b]] = search(_mapped(f"{self.folder}/{file}"), order[a:b])
-        return found
-
-
-def count_words(level: Level, hashes: np.ndarray) -> np.ndarray:
-    """How often training texts have each word."""
-
-    def search(arrays, chosen):
-        at = _code(arrays, "words").find(hashes[chosen])
-        return np.where(at >= 0, arrays["counts"][np.maximum(at, 0)], 0)
-
-    return level.look_up(mix(hashes), search, 0)
+                arrays = _mapped(f"{self.folder}/{file}")
+                yield arrays, a, _code(arrays, "keys").find(keys[a:b] - _least_key(shard, shards))
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Word counts, pair probabilities and the totals of the training corpus."""
+    """Counts of words, pairs and runs of three words, and the totals of the training corpus."""
 
     words: Level
     pairs: Level
@@ -185,60 +234,60 @@ class NgramModel:
         """Smoothed probability of words by their counts, with one place kept for all unknown words."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
-    def follows(self, before: np.ndarray, after: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The counted part of the probability of one word after another."""
-
-        def search(arrays, chosen):
-            context = _code(arrays, "contexts").find(before[chosen])
-            known = np.flatnonzero(context >= 0)
+    def count_words(self, words: Words) -> np.ndarray:
+        """How often training texts have each word."""
+        hashes, same = np.unique(words.hash, return_inverse=True)
+        counts = np.zeros(len(hashes), np.int64)
+        for arrays, a, place in self.words.find(hashes):
+            known = np.flatnonzero(place >= 0)
+            counts[a + known] = _read_counts(arrays, "counts", place[known])
+        return counts[same]
+
+    def count_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """How often training texts have each word after the one before it, and after the two before it.
+
+        The start of a text counts as a word before it. A first word has no two
+        words before it, and 0 as its second count.
+        """
+        keys, same = np.unique(pair_keys(words), return_inverse=True)
+        pairs, triples = np.zeros(len(keys), np.int64), np.zeros(len(same), np.int64)
+        later = np.delete(np.arange(len(same)), words.first[:-1])
+        later = later[np.argsort(same[later - 1])]
+        context, after = same[later - 1], _shortened(words.hash[later])
+        for arrays, a, place in self.pairs.find(keys):
+            known = np.flatnonzero(place >= 0)
+            pairs[a + known] = _read_counts(arrays, "counts", place[known])
+            start, stop = np.searchsorted(context, (a, a + len(place)))
+            above = place[context[start:stop] - a]
+            asked, above = start + np.flatnonzero(above >= 0), above[above >= 0]
             pointers, successors = _code(arrays, "pointers"), arrays["successors"]
-            start, stop = (pointers.access(context[known] + i).astype(np.int64) for i in (0, 1))
 
             def read(at):
                 return sum(successors[at * SUCCESSOR_BYTES + i].astype(np.uint64) << np.uint64(8 * i) for i in range(SUCCESSOR_BYTES))
 
-            place = lower_bound(read, after[chosen[known]] >> np.uint64(64 - 8 * SUCCESSOR_BYTES), start, stop)
-            found = np.zeros(len(chosen))
-            found[known[place >= 0]] = 10.0 ** (-arrays["levels"][place[place >= 0]].astype(float) / QUANTUM)
-            return found
-
-        return self.pairs.look_up(keys, search, 0.0)
+            found = lower_bound(read, after[asked], *(pointers.access(above + i).astype(np.int64) for i in (0, 1)))
+            triples[later[asked[found >= 0]]] = _read_counts(arrays, "follows", found[found >= 0])
+        return pairs[same], triples
 
 
-def _build_words(folder: str, shards: int):
+def _build(folder: str, shards: int):
     def build(table: pa.Table) -> pa.Table:
-        hashes, counts = _unpack(table, 1)
-        hashes, group = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(group, counts).astype("<i8")
-        file = _write_arrays(folder, {**_coded("words", hashes), "counts": counts})
-        return pa.table({"shard": table.column("shard")[:1], "file": [file], "tokens": [int(counts.sum())], "size": [len(hashes)]})
-
-    return build
-
-
-def _build_pairs(folder: str, words: Level):
-    def build(table: pa.Table) -> pa.Table:
-        before, after, counts = _unpack(table, 2)
-        after = after >> np.uint64(64 - 8 * SUCCESSOR_BYTES)
-        order = np.argsort(after)
-        order = order[np.argsort(before[order], kind="stable")]
-        before, after = before[order], after[order]
-        first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-        counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        before, after = before[first], after[first]
-        begins = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-        contexts, pointers = before[begins], np.append(begins, len(before))
-        chance = counts / (np.repeat(count_words(words, contexts), np.diff(pointers)) + PRIOR_WEIGHT)
-        levels = np.minimum(np.round(-QUANTUM * np.log10(chance)), 65535).astype("<u2")
-        successors = after.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BYTES].ravel()
-        arrays = {**_coded("contexts", contexts), **_coded("pointers", pointers), "successors": successors, "levels": levels}
-        return pa.table({"shard": table.column("shard")[:1], "file": [_write_arrays(folder, arrays)], "tokens": [int(counts.sum())], "size": [len(counts)]})
+        level, shard = (table.column(c)[0].as_py() for c in ("level", "shard"))
+        keys, after, follows = _unpack(table)
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.add.reduceat(follows, begins)
+        arrays = {**_coded("keys", keys[begins] - _least_key(shard, shards)), **_coded_counts("counts", counts)}
+        if level == PAIRS:
+            successors = after.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BYTES].ravel()
+            arrays |= {**_coded("pointers", np.append(begins, len(keys))), "successors": successors, **_coded_counts("follows", follows)}
+        file = _write_arrays(folder, arrays)
+        return pa.table({"level": table.column("level")[:1], "shard": table.column("shard")[:1], "file": [file], "tokens": [int(counts.sum())], "size": [len(counts)]})
 
     return build
 
 
 def train(documents: DataFrame) -> NgramModel:
-    """Count all words and pairs of the ``text`` column and write the model to the shared folder.
+    """Count all words, pairs and runs of three words of the ``text`` column and write the model to the shared folder.
 
     Words are separated by ASCII white space, A-Z in lower case; every text ends
     with one more word that marks its end. Null texts count as empty. The model
@@ -250,16 +299,13 @@ def train(documents: DataFrame) -> NgramModel:
     system.create_dir(root)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def level(pairs: bool, build) -> tuple[Level, list]:
-        counts = documents.select("text").mapInArrow(_counter(shards, pairs), "shard int, counts binary")
-        built = counts.groupBy("shard").applyInArrow(build, "shard int, file string, tokens long, size long")
-        rows = materialize(built, "shards").collect()
-        files = {r["shard"]: r["file"] for r in rows}
-        return Level(folder, tuple(files.get(s) for s in range(shards))), rows
-
-    words, rows = level(False, _build_words(folder, shards))
-    pairs, _ = level(True, _build_pairs(folder, words))
-    return NgramModel(words, pairs, sum(r["tokens"] for r in rows), sum(r["size"] for r in rows))
+    counts = documents.select("text").mapInArrow(_counter(shards), "level int, shard int, counts binary")
+    built = counts.groupBy("level", "shard").applyInArrow(_build(folder, shards), "level int, shard int, file string, tokens long, size long")
+    rows = materialize(built, "shards").collect()
+    files = {(r["level"], r["shard"]): r["file"] for r in rows}
+    words, pairs = (Level(folder, tuple(files.get((level, s)) for s in range(shards))) for level in (WORDS, PAIRS))
+    totals = [(r["tokens"], r["size"]) for r in rows if r["level"] == WORDS]
+    return NgramModel(words, pairs, sum(t for t, _ in totals), sum(n for _, n in totals))
 
 
 def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -271,17 +317,16 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=2_000_000):
-            words = with_ends(split_words(part.column("text"), ~SPACE))
-            hashes, which = np.unique(words.hash, return_inverse=True)
-            counts = count_words(model.words, hashes)[which]
-            before, keys = pair_keys(words)
-            keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
-            follows = model.follows(before[first], words.hash[first], keys)[same]
-            preceding = np.append(0, counts[:-1])
-            preceding[words.first[:-1]] = counts[words.first[1:] - 1]
+        for part in slices(batches, limit=SCORED_BYTES):
+            words = with_ends(_join([split_words(p.column("text"), ~SPACE) for p in slices([part])]))
+            counts = model.count_words(words)
+            pairs, triples = model.count_runs(words)
+            before, two_before = np.append(0, counts[:-1]), np.append(0, pairs[:-1])
+            before[words.first[:-1]] = counts[words.first[1:] - 1]
+            two_before[words.first[:-1]] = 0
             single = model.frequency(counts)
-            chance = follows + PRIOR_WEIGHT / (preceding + PRIOR_WEIGHT) * single
+            chance = (pairs + PRIOR_WEIGHT * single) / (before + PRIOR_WEIGHT)
+            chance = (triples + PRIOR_WEIGHT * chance) / (two_before + PRIOR_WEIGHT)
             begins = words.first[:-1]
             columns = [words.count, np.add.reduceat((counts > 0).astype(np.int64), begins)]
             columns += [np.add.reduceat(np.log10(x), begins) for x in (single, chance)]

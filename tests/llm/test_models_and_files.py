@@ -65,19 +65,30 @@ def test_elias_fano_finds_and_reads_values():
 
 def test_language_model_matches_plain_counts(documents, texts):
     known = {d: [*re.findall("[^\x20\x09-\x0d]+", (t or "").replace("E", "e")), None] for d, t in texts.items()}
-    words, pairs = Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for own in (w for d, w in known.items() if d % 5):
         words.update(own)
         pairs.update(zip([None, *own], own))
+        triples.update(zip([None, *own], own, own[1:]))
     model = ngram_model.train(documents.where("doc_id % 5 <> 0"))
     assert (model.tokens, model.distinct) == (sum(words.values()), len(words))
     for row in ngram_model.score_texts(documents, model).collect():
         own = known[row["doc_id"]]
         single = [(words[w] + 0.1) / (model.tokens + 0.1 * (len(words) + 1)) for w in own]
         both = [(pairs[a, b] + 2 * p) / (words[a] + 2) for a, b, p in zip([None, *own], own, single)]
+        runs = zip([None, *own], own, own[1:], both[1:])
+        three = both[:1] + [(triples[a, b, c] + 2 * p) / (pairs[a, b] + 2) for a, b, c, p in runs]
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(words[w] > 0 for w in own))
         assert row["base_score"] == pytest.approx(sum(map(math.log10, single)))
-        assert row["score"] == pytest.approx(sum(map(math.log10, both)), abs=2e-4 * len(own))
+        assert row["score"] == pytest.approx(sum(map(math.log10, three)))
+
+
+def test_language_model_knows_words_by_the_two_before_them(spark):
+    texts = ["red cat sleeps", "blue cat runs"] * 300
+    rows = spark.createDataFrame(list(enumerate([*texts, "red cat runs"])), "doc_id int, text string")
+    model = ngram_model.train(rows.where("doc_id < 600"))
+    scores = {r["doc_id"]: r["score"] for r in ngram_model.score_texts(rows, model).collect()}
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] > scores[600] + 2
 
 
 def test_quality_model_separates_unseen_documents(spark):
