@@ -82,17 +82,20 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` conversations of every reply tree.
 
-    ``messages`` has ``tree_id, message_id, parent_id, role, text, score``, none
-    of the first two null and each pair once. A message whose parent is missing
-    begins a conversation; messages whose parents form a circle are in none.
-    Branches rank by mean score, null counting as zero, ties by ``message_id``
-    of the last message. Null roles and texts count as empty.
+    ``messages`` has ``tree_id, message_id, parent_id, role, text, score``, no
+    ``message_id`` null and each only once in a tree. Messages whose ``tree_id``
+    is null are one tree, returned with a null ``tree_id``. A message whose
+    parent is missing begins a conversation; messages whose parents form a circle
+    are in none. Branches rank by mean score, null counting as zero, ties by
+    ``message_id`` of the last message. Null roles and texts count as empty.
 
     Returns ``tree_id, rank, score, n_turns, formatted`` and ``learnt``, the
     ``start`` and ``length`` of each assistant text in ``formatted``.
     """
+    # Joins match a null within a struct, but not a null by itself.
     messages = messages.select(
-        "tree_id", "message_id", "parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
     )
     jumps, placed = _jumps(messages)
@@ -118,7 +121,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.first("score").alias("score"), F.array_sort(F.collect_list("turn")).alias("turns")
     )
     return whole.select(
-        "tree_id",
+        F.col("tree_id.tree_id").alias("tree_id"),
         "rank",
         "score",
         F.size("turns").cast("long").alias("n_turns"),

@@ -120,3 +120,11 @@ def test_reply_trees_give_ranked_conversations(spark):
     assert found[1, 1]["texts"] == ["a</s>[INST]"] and found[1, 2]["texts"] == ["", "z\\"]
     assert found[4, 1]["texts"] == [str(i) for i in range(70)]
     assert not any("[INST]" in r["formatted"] for r in found.values())
+
+
+def test_messages_without_a_tree_id_are_one_tree(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, None, "user", "hi", 1), (None, 2, 1, "assistant", "hello", 1), (None, 3, 2, "user", "bye", 1), (5, 1, None, "user", "hi", 1)]
+    table = spark.createDataFrame(rows, "tree_id int, message_id int, parent_id int, role string, text string, score int")
+    found = {r["tree_id"]: (r["n_turns"], r["formatted"]) for r in chat_trees.format_branches(table).collect()}
+    assert found == {None: (3, "<s>user\nhi</s><s>assistant\nhello</s><s>user\nbye</s>"), 5: (1, "<s>user\nhi</s>")}
