@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.scratch import materialize
+from roadwatch.llm.scratch import free_name, materialize
 from roadwatch.llm.tokens import encoder, ids_crc32
 from roadwatch.llm.words import slices
 
@@ -100,9 +100,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, used
 
 
-def _pack_group(capacity: int):
+def _pack_group(capacity: int, number: str):
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("start", "ascending")])
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", number)])
         lengths = group.column("length").to_numpy()
         sequence, offset, used = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(sequence, lengths, used).astype(np.int64)[sequence]
@@ -114,13 +114,13 @@ def _pack_group(capacity: int):
     return pack
 
 
-def _packed(pieces: DataFrame, total: int, turn: int, capacity: int, group_pieces: int) -> DataFrame:
+def _packed(pieces: DataFrame, number: str, total: int, turn: int, capacity: int, group_pieces: int) -> DataFrame:
     groups = -(-total // group_pieces)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start", F.lit(turn)), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(number, F.lit(turn)), F.lit(groups)))
     schema = T.StructType([*dealt.schema.fields, T.StructField("settled", T.BooleanType())])
-    packed = dealt.groupBy("_group").applyInArrow(_pack_group(capacity), schema)
-    number = F.shiftleft(F.lit(turn).cast("long"), 56) + F.shiftleft("_group", 24) + F.col("sequence_id")
-    return materialize(packed.withColumn("sequence_id", number).drop("_group"), "packed")
+    packed = dealt.groupBy("_group").applyInArrow(_pack_group(capacity, number), schema)
+    sequence = F.shiftleft(F.lit(turn).cast("long"), 56) + F.shiftleft("_group", 24) + F.col("sequence_id")
+    return materialize(packed.withColumn("sequence_id", sequence).drop("_group"), "packed")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -130,10 +130,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     more columns. Returns it with ``sequence_id`` and ``offset``, the place in
     the sequence; the pieces of a sequence follow each other without gaps.
     """
-    rest = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+    # Pieces are dealt by a number of their own, as many may share a doc_id or have none.
+    number = free_name(pieces, "_number")
+    rest = pieces.withColumns({number: F.monotonically_increasing_id(), "sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     done, sequences, turn = None, None, 0
     while total := rest.count():
-        packed = _packed(rest, total, turn, capacity, group_pieces)
+        packed = _packed(rest, number, total, turn, capacity, group_pieces)
         used = packed.where("offset = 0").count()
         if sequences is not None and used >= sequences:
             break
@@ -141,7 +143,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         done = settled if done is None else done.union(settled)
         rest = packed.where("not settled").drop("settled")
         sequences, turn = rest.where("offset = 0").count(), turn + 1
-    return rest if done is None else done.union(rest)
+    return (rest if done is None else done.union(rest)).drop(number)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -46,6 +46,13 @@ def test_packed_sequences_have_no_gaps(documents, ids):
     assert len(filled) == packing.fewest_sequences(np.bincount([r["length"] for r in rows], minlength=packing.CAPACITY + 1))
 
 
+def test_pieces_without_an_id_are_dealt_into_many_groups(spark):
+    pieces = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).alias("start"), F.lit(9).alias("length"))
+    rows = packing.pack(packing.materialize(pieces, "pieces"), capacity=9, group_pieces=50).collect()
+    groups = Counter(r["sequence_id"] >> 24 for r in rows)
+    assert len({r["sequence_id"] for r in rows}) == 400 and len(groups) == 8 and max(groups.values()) < 100
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(0)
     for high in (20, 51, 101):
