@@ -33,7 +33,7 @@ from roadwatch.schema import (
     REPORT_COLUMNS,
     SPEED_FINES_FILE,
 )
-from roadwatch.sinks.files import HadoopFiles, write_single_file
+from roadwatch.sinks.files import HadoopFiles, write_part_files, write_single_file
 from roadwatch.streaming.detectors import (
     state_on_disk,
     stream_accidents,
@@ -113,8 +113,8 @@ def _pass_fines(passes: DataFrame) -> DataFrame:
 def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now: bool = True) -> list[StreamingQuery]:
     """Stage 2: the three detectors over the typed table.
 
-    Average-speed fines are written once for every micro-batch, under a name of
-    its own, so one that runs again replaces its file.
+    Average-speed fines are written in parallel for every micro-batch, under names
+    of its own, so one that runs again replaces its files.
     """
     # The detectors may start before the ingest has written anything.
     files = HadoopFiles(spark, layout.reports)
@@ -135,7 +135,7 @@ def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now:
         layout.checkpoint(AVG_SPEED_FINES_FILE),
         available_now=available_now,
         numbered=True,
-        publish=lambda passes, epoch: write_single_file(_pass_fines(passes), output, f"part-{epoch:012d}.csv"),
+        publish=lambda passes, epoch: write_part_files(_pass_fines(passes), output, f"part-{epoch:012d}"),
     )
     return [*queries, zone]
 

@@ -1,6 +1,7 @@
 """Named result files and folders.
 
-Large results are written as folders of part files with :func:`write_folder`.
+Large results are written as folders of part files with :func:`write_folder`,
+those of a stream's micro-batches as numbered files with :func:`write_part_files`.
 The other functions write single files.
 
 Spark writes a directory of part files, one per task. The job's output is
@@ -136,6 +137,31 @@ def write_folder(df: DataFrame, out_dir: str, name: str, fmt: str = "csv", optio
     return target.toString()
 
 
+def write_part_files(df: DataFrame, out_dir: str, name: str, fmt: str = "csv", options: dict | None = None) -> None:
+    """Write ``df`` in parallel as files ``out_dir/<name>-<number>.<fmt>``, numbered from 0.
+
+    They replace those of an earlier call with the same name. Where there were
+    more of them, the rest is kept out of sight as ``_earlier-<id>-<file>``.
+    """
+    files = HadoopFiles(df.sparkSession, out_dir)
+    staging = _staging(files)
+    opts = CSV_OPTIONS if options is None and fmt == "csv" else (options or {})
+    df.hint("rebalance").write.format(fmt).options(**opts).save(staging.toString())
+    parts = sorted(part_files(files, staging), key=lambda p: p.getName())
+    rest, number = [], len(parts)
+    while files.fs.exists(files.path(f"{name}-{number:05d}.{fmt}")):
+        rest.append(f"{name}-{number:05d}.{fmt}")
+        number += 1
+    if files.fs.exists(files.path(f"{name}.{fmt}")):
+        rest.append(f"{name}.{fmt}")
+    # The last first, so that a call that stops half-way leaves no gap in the numbers.
+    for old in reversed(rest):
+        files.move(files.path(old), files.path(f"_earlier-{uuid.uuid4().hex}-{old}"))
+    for number, part in enumerate(parts):
+        files.replace(part, files.path(f"{name}-{number:05d}.{fmt}"))
+    files.remove_own(staging)
+
+
 def write_single_file_per_run(
     df: DataFrame,
     run_col: str,

@@ -4,8 +4,8 @@ Each micro-batch (all files that have arrived) is handled as a batch inside
 ``foreachBatch``: lines are numbered within their files (a file may span several
 tasks), a byte-order mark that the line reader dropped is put back, and every
 line is validated. Each input file with valid lines becomes one Parquet file of
-the reports table; invalid lines of the micro-batch go to one file of the
-quarantine table. A replayed batch (after a failure or a restart from the
+the reports table; invalid lines of the micro-batch go to numbered files of the
+quarantine table, written in parallel. A replayed batch (after a failure or a restart from the
 checkpoint) writes the same content under the same names and so replaces its
 earlier output instead of adding to it: no line is lost or written twice.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import PARSED_LINE_COLUMNS
-from roadwatch.sinks.files import HadoopFiles, only_part, part_files, write_single_file
+from roadwatch.sinks.files import HadoopFiles, only_part, part_files, write_part_files, write_single_file
 from roadwatch.sources.lines import classify_lines, number_lines, split_offsets
 from roadwatch.streaming.sources import text_line_stream
 
@@ -58,7 +58,7 @@ def ingest_batch(lines: DataFrame, epoch: int, reports_dir: str, quarantine_dir:
             classified = classify_lines(number_lines(staged, split_offsets(staged))).join(numbers, "file")
             _write_per_file(classified.where("valid").select(*PARSED_LINE_COLUMNS, BATCH_COLUMN), reports_dir)
             quarantine = classified.where("not valid").select("file", "line_no", "line", BATCH_COLUMN)
-            write_single_file(quarantine, quarantine_dir, batch_file_name(epoch), fmt="parquet")
+            write_part_files(quarantine, quarantine_dir, f"batch-{epoch:012d}", fmt="parquet")
         given = spark.createDataFrame([(first + len(names),)], "next BIGINT")
         write_single_file(given, numbers_dir, batch_file_name(epoch), fmt="parquet")
     finally:

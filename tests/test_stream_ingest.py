@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from roadwatch.plans import stream_job
+from roadwatch.sinks.files import write_part_files
 
 
 def arrive(folder, name, lines, stamp):
@@ -92,3 +93,16 @@ def test_old_and_empty_files_are_taken_in(spark, scratch_dir):
         arrive(landing, name, lines, stamp)
         stream_job.start_ingest(spark, landing, layout).awaitTermination()
     assert sorted(r["file"] for r in stream_job.read_ingested(spark, layout).collect()) == ["w000.csv", "w002.csv"]
+
+
+def test_invalid_lines_are_written_in_parallel_and_replaced(spark, tmp_path):
+    out, adaptive = str(tmp_path / "quarantine"), spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive execution would put so few rows into one file.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for parts, rows in ((4, 4000), (1, 10), (3, 3000)):
+            write_part_files(spark.range(0, rows, 1, parts), out, "batch-0", fmt="parquet")
+            assert len(list((tmp_path / "quarantine").glob("batch-0-*.parquet"))) == parts
+            assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(rows))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
