@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import decontamination, ngram_model, packing, personal_data, quality, secret_scan, simhash, token_store
+from roadwatch.llm import decontamination, mixing, ngram_model, packing, personal_data, quality, secret_scan, simhash, token_store, whitening
 from roadwatch.llm.scratch import shared_path
 from roadwatch.llm.tokens import default_tokenizer
 
@@ -106,3 +106,29 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes of every document, in the order in which they are first used."""
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.where("round = 0").select("doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, in fixed point with an offset as unsigned stores hold it."""
+    vectors = whitening.fixed_point(read_table(spark, tables_dir, "embeddings"), scale=1024, offset=100_000)
+    fitted = whitening.fit_whitening(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if not fitted:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.vectors).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(explained, "at").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
