@@ -9,6 +9,10 @@ and each joint fingerprint is then extended word by word to both sides.
 
 Items shorter than the window have no such guarantee; for them the documents
 are joined on hashes of whole runs of the items' own lengths.
+
+Items are cut into passages that overlap by a word less than the window, so
+that every run lies whole in one, and a document is compared with those passages
+only that it shares a fingerprint with, however long the item is.
 """
 
 from __future__ import annotations
@@ -22,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.scratch import free_name
+from roadwatch.llm.scratch import free_name, materialize
 from roadwatch.llm.words import ALPHANUMERIC, Words, grams, slices, split_words
 
 WINDOW = 13
 GRAM = 6
 CONTAMINATED_SHARE = 20
+PASSAGE = 400
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +85,17 @@ def _item_prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners.append([i])
             prints.append(whole_runs(Words(words.hash[words.first[i] : words.first[i + 1]], np.array([0, words.count[i]])), words.count[i])[1])
         owner = np.concatenate(owners).astype(np.int64)
-        taken = [part.column(c).take(pa.array(owner)) for c in ("item_id", "text")]
-        columns = [*taken, pa.array(words.count[owner].astype(np.int32)), pa.array(np.concatenate(prints).view(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, ["item_id", "text", "size", "print"])
+        columns = [part.column("passage").take(pa.array(owner)), pa.array(words.count[owner].astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(prints).view(np.int64))], ["passage", "size", "print"])
+
+
+def item_passages(items: DataFrame) -> DataFrame:
+    """``item_id, text, passage``: the words of every item in passages, each with a number of its own."""
+    words = items.select(F.col("item_id").cast("string").alias("item_id"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)), F.lit(PASSAGE - WINDOW + 1))
+    texts = F.transform(starts, lambda start: F.array_join(F.slice("words", start, F.lit(PASSAGE)), " "))
+    passages = words.where(F.size("words") > 0).select("item_id", F.explode(texts).alias("text")).distinct()
+    return materialize(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
 
 @lru_cache(maxsize=4096)
@@ -127,15 +141,14 @@ def _measured(part: pa.RecordBatch, items: str) -> tuple[np.ndarray, np.ndarray,
 def _with_candidates(documents: DataFrame, items: DataFrame) -> tuple[DataFrame, str]:
     """The documents with one more column, the items that share a fingerprint with each, and its name."""
     owner, found = free_name(documents, "_of"), free_name(documents, "_items")
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    prints = items.mapInArrow(_item_prints, "item_id string, text string, size int, print long")
+    passages = item_passages(items)
+    prints = passages.select("text", "passage").mapInArrow(_item_prints, "passage long, size int, print long")
     short = sorted(r["size"] for r in prints.where(F.col("size") < WINDOW).select("size").distinct().collect())
     own = documents.select("doc_id", "text").mapInArrow(
         _document_prints(short), documents.select("doc_id").schema.add("print", "long")
     )
-    pairs = own.join(prints, "print").groupBy(F.col("doc_id").alias(owner)).agg(
-        F.collect_set(F.struct("item_id", "text")).alias(found)
-    )
+    shared = own.join(prints, "print").select(F.col("doc_id").alias(owner), "passage").distinct()
+    pairs = shared.join(passages, "passage").groupBy(owner).agg(F.collect_list(F.struct("item_id", "text")).alias(found))
     return documents.join(pairs, F.col("doc_id").eqNullSafe(F.col(owner)), "left").drop(owner), found
 
 
@@ -166,7 +179,7 @@ def is_contaminated(n_words, n_hit):
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
+    """The documents that are not contaminated, with all their columns. Null and empty texts stay."""
 
     candidates, found_in = _with_candidates(documents, items)
 

@@ -72,7 +72,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         return []
     found = [("email", a, b) for a, b in _emails(text)]
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if len(m[0]) >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and _passes_luhn(digits):

@@ -47,8 +47,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents to binary files and read back a digest of each document."""
     folder = shared_path(spark, "tokens")
-    places = token_store.write_tokens(read_table(spark, tables_dir, "documents"), folder, default_tokenizer())
-    return token_store.stored_digests(places, folder)
+    files = token_store.write_tokens(read_table(spark, tables_dir, "documents"), folder, default_tokenizer())
+    return token_store.stored_documents(files, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def _held_out(parts: int):

@@ -195,6 +195,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     row = free_name(documents, "_row")
-    kept = groups.groupBy("group").agg(F.min(order).alias("kept")).select(F.col("kept.row").alias(row))
+    row, own = free_name(documents, "_row"), free_name(documents, "_id")
+    kept = groups.groupBy("group").agg(F.min(order).alias("kept")).select(F.col("kept.row").alias(row), F.col("kept.doc_id").alias(own))
     rows = documents.withColumn(row, F.xxhash64("doc_id", "text"))
-    return rows.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
+    # Equal checksums alone don't make two rows one. Within a join by checksum the ids cost no shuffle of their own.
+    same_id = F.coalesce(F.col("doc_id") == F.col(own), F.col("doc_id").isNull() & F.col(own).isNull())
+    return rows.join(kept, (rows[row] == kept[row]) & same_id, "left_semi").dropDuplicates([row, "doc_id"]).drop(row)

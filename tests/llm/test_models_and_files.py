@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,29 +17,48 @@ from tokenizers import Tokenizer
 from roadwatch.llm import chat_trees, ngram_model, packing, quality, token_store
 from roadwatch.llm.elias_fano import EliasFano
 from roadwatch.llm.scratch import shared_path
-from roadwatch.llm.tokens import default_tokenizer
+from roadwatch.llm.tokens import Encoder, default_tokenizer
 from tests.llm.conftest import prose
 
 
 @pytest.fixture(scope="module")
 def ids(texts):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return {d: tokenizer.encode(t or "", add_special_tokens=False).ids for d, t in texts.items()}
 
 
 def test_stored_tokens_read_back(spark, documents, ids):
     folder = shared_path(spark, "tokens")
-    places = token_store.write_tokens(documents, folder, default_tokenizer())
+    places = token_store.stored_documents(token_store.write_tokens(documents, folder, default_tokenizer()), folder)
     assert {r["doc_id"]: r["ids"] for r in token_store.read_tokens(places, folder).collect()} == {d: [*own, 2] for d, own in ids.items()}
     start = 0
     for row in places.orderBy("doc_id").collect():
-        assert row["start"] == start
-        start += len(ids[row["doc_id"]]) + 1
+        own = np.array([*ids[row["doc_id"]], 2], "<u4")
+        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(own), zlib.crc32(own))
+        start += len(own)
+
+
+def test_encoder_gives_the_tokenizers_ids():
+    tokenizer, ours = Tokenizer.from_file(default_tokenizer()), Encoder(default_tokenizer())
+    # Two different texts whose polynomial hashes modulo 2**64 are equal.
+    twins = ["".join("ab"[(i.bit_count() + turn) % 2] for i in range(4096)) for turn in (0, 1)]
+    rng = random.Random(4)
+    mixed = ["".join(rng.choices(["a", " ", "é", "'ll", "\n", "<|endoftext|>", "7", "\u3000", "!", "Wort", "  "], k=60)) for _ in range(300)]
+    texts = [*twins, "a <|endoftext|> b", "<|endoftext|>", "<|endoftext", None, "", *mixed]
+    for _ in range(2):
+        found = ours.encode(pa.array(texts))
+        assert [own.tolist() for own in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_packed_sequences_have_no_gaps(documents, ids):
     rows = packing.pack_documents(documents, default_tokenizer()).collect()
+    for doc_id, own in ids.items():
+        own, at = np.array([*own, 0], "<u4"), 0
+        pieces = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["piece"])
+        for number, r in enumerate(pieces):
+            assert (r["piece"], r["start"], r["ids_crc32"]) == (number, at, zlib.crc32(own[at : at + r["length"]]))
+            at += r["length"]
+        assert at == len(own) and {r["length"] for r in pieces[1:]} <= {packing.CAPACITY}
     assert Counter({d: len(own) + 1 for d, own in ids.items()}) == sum((Counter({r["doc_id"]: r["length"]}) for r in rows), Counter())
     filled = Counter()
     for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
