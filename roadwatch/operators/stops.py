@@ -93,6 +93,8 @@ def stop_windows(
         .withColumn("t_back", F.lag("time", back).over(in_chunk))
         .withColumn("t_chunk_first", F.min("time").over(whole_chunk))
         .withColumn("cnt", F.count(F.lit(1)).over(whole_chunk))
+        # Never false. The join below would add it to one side only, and the two sides could not share their shuffle.
+        .where(F.col("chunk").isNotNull())
     )
 
     # Per chunk: its size and its last `back` times, in order.

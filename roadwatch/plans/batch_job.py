@@ -21,8 +21,8 @@ from roadwatch.operators.radar import speed_fines
 from roadwatch.operators.stops import accidents
 from roadwatch.operators.zone import avg_speed_fines
 from roadwatch.plans.ingest import IngestedReports, ingest_files, shared_work_dir
-from roadwatch.schema import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, SPEED_FINES_FILE
-from roadwatch.sinks.files import write_folder, write_single_file_per_run, write_single_files
+from roadwatch.schema import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, RESULT_FILES, SPEED_FINES_FILE
+from roadwatch.sinks.files import set_aside, write_folder, write_single_file_per_run, write_single_files
 
 QUARANTINE_FILE = "quarantine.parquet"
 
@@ -57,7 +57,8 @@ def run_strict_job(spark: SparkSession, input_path: str, out_dir: str) -> list[s
     """One run over one input: fail on the first invalid line, else write the results.
 
     Raises :class:`InvalidReportLine` (and writes nothing) when any line is
-    invalid. Rerunning replaces the three files.
+    invalid. Rerunning replaces the three files; a run that fails sets those of
+    earlier runs aside, so that they aren't taken for its own.
     """
     ingested = ingest_files(spark, input_path, shared_work_dir(spark, out_dir))
     try:
@@ -65,6 +66,9 @@ def run_strict_job(spark: SparkSession, input_path: str, out_dir: str) -> list[s
         if bad is not None:
             raise InvalidReportLine(bad.file, bad.line_no, bad.line)
         return export_results(ingested.reports.drop("file"), out_dir)
+    except Exception:
+        set_aside(spark, out_dir, RESULT_FILES)
+        raise
     finally:
         ingested.drop()
 
@@ -72,8 +76,8 @@ def run_strict_job(spark: SparkSession, input_path: str, out_dir: str) -> list[s
 def run_strict_jobs(spark: SparkSession, input_dir: str, out_root: str) -> dict[str, bool]:
     """Run the strict job for every file of ``input_dir``, each into ``out_root/<file>``.
 
-    A file with an invalid line fails its run and gets no output folder.
-    Returns whether each file's run succeeded.
+    A file with an invalid line fails its run and gets no output folder; results
+    of an earlier run of it are set aside. Returns whether each file's run succeeded.
     """
     ingested = ingest_files(spark, input_dir, shared_work_dir(spark, out_root))
     try:
@@ -83,6 +87,8 @@ def run_strict_jobs(spark: SparkSession, input_dir: str, out_root: str) -> dict[
             "file", F.coalesce("ok", F.lit(True)).alias("ok")
         )
         outcome = {r.file: r.ok for r in checked.collect()}
+        for file in (f for f, ok in outcome.items() if not ok):
+            set_aside(spark, f"{out_root}/{file}", RESULT_FILES)
         good_runs = [f for f, ok in outcome.items() if ok]
         reports = ingested.reports.join(bad, "file", "left_anti").withColumnRenamed("file", "src_file")
         for name, result in detector_results(reports, by=("src_file",)).items():

@@ -20,7 +20,7 @@ from roadwatch.functions.ints import split_pieces, strict_int
 from roadwatch.operators.radar import SPEED_LIMIT
 from roadwatch.plans.ingest import shared_work_dir
 from roadwatch.schema import SPEED_FINE_COLUMNS, SPEED_FINES_FILE
-from roadwatch.sinks.files import HadoopFiles, write_single_file_per_run
+from roadwatch.sinks.files import HadoopFiles, set_aside, write_single_file_per_run
 from roadwatch.sources.lines import bom_first_rows, read_text_lines, split_offsets
 
 # Positions of the fields the radar reads, in a report line.
@@ -65,7 +65,7 @@ def run_radar_jobs(spark: SparkSession, input_dir: str, out_root: str) -> dict[s
     """Run the radar alone on every file of ``input_dir``, into ``out_root/<file>``.
 
     Each successful run gets one headerless ``speedfines.csv``; a failed run
-    gets no folder. Returns whether each file's run succeeded.
+    gets no folder, and its earlier results are set aside. Returns whether each file's run succeeded.
     """
     work = HadoopFiles(spark, shared_work_dir(spark, out_root))
     lines = read_text_lines(spark, input_dir).withColumn("line_bytes", F.octet_length("line"))
@@ -80,6 +80,8 @@ def run_radar_jobs(spark: SparkSession, input_dir: str, out_root: str) -> dict[s
         )
         fines, runs = radar_runs(checked)
         outcome = {r.src_file: r.ok for r in runs.collect()}
+        for file in (f for f, ok in outcome.items() if not ok):
+            set_aside(spark, f"{out_root}/{file}", [SPEED_FINES_FILE])
         good = [file for file, ok in outcome.items() if ok]
         write_single_file_per_run(fines, "src_file", out_root, SPEED_FINES_FILE, runs=good)
         return outcome

@@ -117,6 +117,14 @@ def write_single_file(
     return target.toString()
 
 
+def set_aside(spark: SparkSession, out_dir: str, names: Iterable[str]) -> None:
+    """Keep results of an earlier run out of sight, as ``_earlier-<id>-<name>``, before a run that may fail."""
+    files = HadoopFiles(spark, out_dir)
+    for name in names:
+        if files.fs.exists(files.path(name)):
+            files.move(files.path(name), files.path(f"_earlier-{uuid.uuid4().hex}-{name}"))
+
+
 def write_single_files(results: dict[str, DataFrame], out_dir: str) -> list[str]:
     """Write several results as headerless CSV files named by the dict keys."""
     return [write_single_file(df, out_dir, name) for name, df in results.items()]

@@ -12,7 +12,10 @@ a line even though no detector reads ``lane``.
 
 from __future__ import annotations
 
+import zlib
+
 import pandas as pd
+from pyarrow import CompressedInputStream, NativeFile, decompress
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,7 +120,22 @@ def strict_file_check(lines: DataFrame) -> DataFrame:
 
 
 BYTE_ORDER_MARK = "\ufeff"
-COMPRESSED_FILE = r"\.(gz|bz2|zst|lz4)\z"
+#: The most text that one part of an LZ4 or Snappy block holds, as Hadoop writes them.
+CODEC_BUFFER = 256 * 1024
+#: File names that Hadoop's line reader decompresses, by its codecs' suffixes.
+COMPRESSED_FILE = r"\.(gz|deflate|bz2|zst|lz4|snappy)\z"
+
+
+def first_bytes(stream: NativeFile, suffix: str, size: int = len(BYTE_ORDER_MARK.encode())) -> bytes:
+    """The first bytes of a compressed file's text, by the suffix of its name."""
+    if suffix == "deflate":
+        return zlib.decompressobj().decompress(stream.read(1024), size)
+    if suffix in ("lz4", "snappy"):
+        # Hadoop's blocks: their plain size, then parts, each after its packed size.
+        plain, packed = (int.from_bytes(stream.read(4), "big") for _ in range(2))
+        codec = "lz4_raw" if suffix == "lz4" else suffix
+        return decompress(stream.read(packed), min(plain, CODEC_BUFFER), codec, asbytes=True)[:size] if packed else b""
+    return CompressedInputStream(stream, {"gz": "gzip", "zst": "zstd"}.get(suffix, suffix)).read(size)
 
 
 @F.pandas_udf(T.BooleanType())
@@ -128,8 +146,8 @@ def _starts_with_mark(paths: pd.Series) -> pd.Series:
         if path is None:
             return None
         storage, name = FileSystem.from_uri(path)
-        with storage.open_input_stream(name, compression="detect") as stream:
-            return stream.read(3) == BYTE_ORDER_MARK.encode()
+        with storage.open_input_stream(name, compression=None) as stream:
+            return first_bytes(stream, name.rpartition(".")[2]) == BYTE_ORDER_MARK.encode()
 
     return paths.map(check, na_action="ignore").astype("boolean")
 

@@ -10,28 +10,34 @@ of its own batch and of the one before, so a pass closes at the same point
 however the batches are grouped and wherever the stream is stopped. Open passes
 are kept as a table. Each micro-batch writes its passes, open and closed, to a
 new folder and then one small commit with the folder, the clock and the number
-of late reports; a micro-batch that runs again after its commit is skipped.
+of late reports; a micro-batch that runs again after its commit is skipped. Only
+the last commit is read to go on, however long the stream has run. Commits carry
+the id of their query, since micro-batches of another one would count from 0 again.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.zone import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, TRIP_KEYS
 from roadwatch.schema import ZONE_PASS_COLUMNS
+from roadwatch.sinks.files import HadoopFiles, write_single_file
 
 PASS_SCHEMA = (
     "vid INT, xway INT, dir INT, time1 INT, time2 INT, pos1 INT, pos2 INT, "
     "saw_first BOOLEAN, saw_last BOOLEAN, n_reports BIGINT, open BOOLEAN"
 )
-COMMIT_SCHEMA = "epoch BIGINT, folder STRING, batch BIGINT, top INT, clock INT, late BIGINT"
+COMMIT_SCHEMA = "epoch BIGINT, folder STRING, batch BIGINT, top INT, clock INT, late BIGINT, query STRING"
+PASS_TYPES = [*[pa.int32()] * 7, *[pa.bool_()] * 2, pa.int64(), pa.bool_()]
 SPANS = ["time1", "time2", "pos1", "pos2", "saw_first", "saw_last", "n_reports"]
 
 
@@ -39,37 +45,53 @@ def _merge(a: tuple, b: tuple) -> tuple:
     return (min(a[0], b[0]), max(a[1], b[1]), min(a[2], b[2]), max(a[3], b[3]), a[4] or b[4], a[5] or b[5], a[6] + b[6])
 
 
+class _Trip:
+    """The passes of one trip key, carried through its reports in batch order."""
+
+    def __init__(self, key: tuple, gap: int):
+        self.key, self.gap, self.batch = key, gap, None
+        self.opened, self.closed = [], []
+
+    def close(self, until: int | None) -> None:
+        if until is not None:
+            self.closed += [one for one in self.opened if one[1] + self.gap <= until]
+            self.opened = [one for one in self.opened if one[1] + self.gap > until]
+
+    def add(self, batch: int | None, clock_before: int | None, span: tuple) -> None:
+        """Take in a report, or a pass left open by an earlier micro-batch, which has no batch."""
+        if batch is not None:
+            if batch != self.batch:
+                self.close(clock_before)
+                self.batch = batch
+            for one in [one for one in self.opened if one[0] - self.gap <= span[0] <= one[1] + self.gap]:
+                self.opened.remove(one)
+                span = _merge(span, one)
+        self.opened.append(span)
+
+    def passes(self, clock: int | None) -> list[tuple]:
+        self.close(clock)
+        return [(*self.key, *one, still) for still, many in ((True, self.opened), (False, self.closed)) for one in many]
+
+
 def _advance(clock: int | None, gap: int):
-    """Carry the open passes of one trip key through its new reports, in batch order."""
-
-    def advance(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["batch", "time1"], na_position="first")
-        opened, closed = [], []
-
-        def close(until):
-            for one in opened[:]:
-                if until is not None and one[1] + gap <= until:
-                    opened.remove(one)
-                    closed.append(one)
-
-        batch = None
-        for row in rows.itertuples():
-            span = tuple(getattr(row, c) for c in SPANS)
-            if pd.isna(row.batch):
-                opened.append(span)
-                continue
-            if row.batch != batch:
-                close(None if pd.isna(row.clock_before) else row.clock_before)
-                batch = row.batch
-            for one in opened[:]:
-                if one[0] - gap <= row.time1 <= one[1] + gap:
-                    opened.remove(one)
-                    span = _merge(span, one)
-            opened.append(span)
-        close(clock)
-        key = tuple(rows.iloc[0][c] for c in TRIP_KEYS)
-        passes = [(*key, *one, still) for still, many in ((True, opened), (False, closed)) for one in many]
-        return pd.DataFrame(passes, columns=[*TRIP_KEYS, *SPANS, "open"])
+    """Carry open passes through new reports that come sorted by trip key, batch and time, one after another."""
+
+    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trip, done = None, []
+        for part in chain(batches, [None]):
+            if part is not None:
+                columns = (part.column(c).to_pylist() for c in (*TRIP_KEYS, "batch", "clock_before", *SPANS))
+                for row in zip(*columns):
+                    key = row[: len(TRIP_KEYS)]
+                    if trip is None or trip.key != key:
+                        done += trip.passes(clock) if trip else []
+                        trip = _Trip(key, gap)
+                    trip.add(*row[len(key) : len(key) + 2], row[len(key) + 2 :])
+            elif trip:
+                done += trip.passes(clock)
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), PASS_TYPES)], [*TRIP_KEYS, *SPANS, "open"])
+                done = []
 
     return advance
 
@@ -84,6 +106,20 @@ def read_commits(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
+def _commit_file(epoch: int) -> str:
+    return f"commit-{epoch:012d}.parquet"
+
+
+def _last_commit(spark: SparkSession, folder: str, epoch: int) -> Row | None:
+    """The state after the last committed micro-batch up to ``epoch``; those without reports commit nothing."""
+    files = HadoopFiles(spark, f"{folder}/commits")
+    for number in range(epoch, -1, -1):
+        path = files.path(_commit_file(number))
+        if files.fs.exists(path):
+            return spark.read.schema(COMMIT_SCHEMA).parquet(path.toString()).orderBy(F.desc("batch")).first()
+    return None
+
+
 def start_zone_passes(
     reports: DataFrame,
     folder: str,
@@ -108,9 +144,20 @@ def start_zone_passes(
 
     def process(arrived: DataFrame, epoch: int) -> None:
         spark = arrived.sparkSession
-        last = read_commits(spark, folder).orderBy(F.desc("epoch"), F.desc("batch")).first()
-        if last and last["epoch"] >= epoch:
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last = _last_commit(spark, folder, epoch)
+        if last and last["query"] != query:
+            raise RuntimeError(f"{folder} holds the passes of another query: keep its checkpoint or take a new folder")
+        if last and last["epoch"] == epoch:
             return
+        # Looked at more than once, but read from the source only once.
+        arrived = arrived.select("batch", *TRIP_KEYS, "time", "pos", "seg").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            advance(arrived, epoch, last, query)
+        finally:
+            arrived.unpersist()
+
+    def advance(arrived: DataFrame, epoch: int, last: Row | None, query: str) -> None:
         in_zone = F.col("seg").between(first_seg, last_seg)
         tops = arrived.groupBy("batch").agg(F.max(F.when(in_zone, F.col("time"))).alias("top")).orderBy("batch").collect()
         if not tops:
@@ -139,13 +186,14 @@ def start_zone_passes(
             known = spark.read.schema(PASS_SCHEMA).parquet(os.path.join(folder, last["folder"])).where("open").drop("open")
             rows = rows.unionByName(known, allowMissingColumns=True)
         name = f"passes-{epoch:09d}-{uuid.uuid4().hex}"
-        rows.groupBy(*TRIP_KEYS).applyInPandas(_advance(clock, gap_seconds), PASS_SCHEMA).write.parquet(os.path.join(folder, name))
+        rows = rows.repartition(*TRIP_KEYS).sortWithinPartitions(*TRIP_KEYS, "batch", "time1")
+        rows.mapInArrow(_advance(clock, gap_seconds), PASS_SCHEMA).write.parquet(os.path.join(folder, name))
         if publish:
             passes = spark.read.schema(PASS_SCHEMA).parquet(os.path.join(folder, name))
             publish(passes.where("not open").select(*ZONE_PASS_COLUMNS), epoch)
         dropped = {r["batch"]: r["late"] for r in zone.where(late).groupBy("batch").agg(F.count("*").alias("late")).collect()}
-        commit = [(epoch, name, batch, top, clock, dropped.get(batch, 0)) for batch, top, clock, _ in clocks]
-        spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, "commits"))
+        commit = [(epoch, name, batch, top, clock, dropped.get(batch, 0), query) for batch, top, clock, _ in clocks]
+        write_single_file(spark.createDataFrame(commit, COMMIT_SCHEMA), f"{folder}/commits", _commit_file(epoch), fmt="parquet")
 
     writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

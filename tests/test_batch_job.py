@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from roadwatch.plans import batch_job
+from roadwatch.plans import batch_job, radar_job
 from roadwatch.schema import RESULT_FILES
 from test_batch_detectors import ACCIDENT_EXPECTED, ACCIDENT_INPUT, AVERAGE_INPUT, RADAR_INPUT
 
@@ -72,6 +72,20 @@ def test_strict_job_fails_on_a_bad_line_and_writes_nothing(spark, scratch_dir):
     assert not os.path.exists(os.path.join(out, "speedfines.csv"))
 
 
+@pytest.mark.parametrize("jobs", [batch_job.run_strict_jobs, radar_job.run_radar_jobs])
+def test_a_failed_rerun_leaves_no_earlier_results(spark, scratch_dir, jobs):
+    src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    write_lines(src, "a.csv", "0,1,95,0,1,0,10,5\n")
+    assert jobs(spark, src, out) == {"a.csv": True}
+    batch_job.run_strict_job(spark, os.path.join(src, "a.csv"), os.path.join(out, "one"))
+    write_lines(src, "a.csv", "0,1,95,0,1,0,10,5\nbad\n")
+    assert jobs(spark, src, out) == {"a.csv": False}
+    with pytest.raises(batch_job.InvalidReportLine):
+        batch_job.run_strict_job(spark, os.path.join(src, "a.csv"), os.path.join(out, "one"))
+    for folder in ("a.csv", "one"):
+        assert not set(os.listdir(os.path.join(out, folder))) & set(RESULT_FILES)
+
+
 def test_strict_jobs_run_each_file_alone(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     # The accident reports split over two files: neither file alone has four stops.

@@ -117,8 +117,16 @@ def test_matches_sql(spark, data_dir, scale, name, fn, sql):
     assert got == want
 
 
-def test_small_compressed_file_keeps_its_first_line(spark, scratch_dir):
-    with gzip.open(os.path.join(scratch_dir, "a.csv.gz"), "wt") as fh:
-        fh.write("0,1,95,0,1,0,10,5\n")
-    found = L.parse_report_lines(L.read_report_files(spark, scratch_dir)).collect()
-    assert [(r["line_no"], r["spd"]) for r in found] == [(1, 95)]
+@pytest.mark.parametrize("codec", ["gzip", "deflate", "bzip2", "lz4", "snappy", "zstd"])
+def test_compressed_files_keep_their_first_line(spark, scratch_dir, codec):
+    folders = {os.path.join(scratch_dir, name): start for name, start in (("marked", L.BYTE_ORDER_MARK), ("plain", ""))}
+    for folder, start in folders.items():
+        lines = [start + "0,1,95,0,1,0,10,5", *(f"{i},2,3,4,5,6,7,8" for i in range(40_000))]
+        rows = spark.createDataFrame(list(enumerate(lines)), "number int, line string").coalesce(1).sortWithinPartitions("number")
+        try:
+            rows.select("line").write.text(folder, compression=codec)
+        except Exception as error:  # Some builds of Hadoop lack a codec.
+            pytest.skip(f"{codec}: {str(error)[:80]}")
+        found = L.read_report_files(spark, folder)
+        assert found.count() == 40_001
+        assert found.where("line_no = 1").first()["line"] == lines[0]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
 import duckdb
 
+from helpers import csv_reports
 from roadwatch.operators import stops, zone
 from roadwatch.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
@@ -95,3 +97,12 @@ def test_chunked_windows_match_plain_windows_on_random_rows(spark):
         assert chunked == plain
 
     check()
+
+
+def test_stopped_reports_are_read_and_shuffled_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reports.parquet")
+    csv_reports(spark, "\n".join(f"{t},7,0,1,1,0,3,50" for t in range(0, 3000, 30))).write.parquet(path)
+    alerts = stops.accidents(spark.read.parquet(path))
+    assert len(alerts.collect()) == 97
+    plan = alerts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

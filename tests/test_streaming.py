@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from helpers import csv_reports
@@ -176,3 +177,16 @@ def test_zone_passes_do_not_depend_on_grouping_or_stops(spark, scratch_dir, file
     assert closed == [(1, 100, 125, 2), (2, 131, 131, 1), (2, 170, 170, 1), (5, 101, 101, 2)]
     assert ended == [*closed, (6, 400, 401, 2)]
     assert late == {0: 0, 1: 0, 2: 2, 3: 0, 4: 0, 5: 0, 6: 0}
+
+
+def test_zone_stream_reads_its_input_once_and_knows_its_query(spark, scratch_dir):
+    replay = Replay(spark, scratch_dir)
+    for time in range(0, 150, 30):
+        replay.add([(time, 1, 60, 0, 1, 0, 52 + time // 30, 1000 + 30 * time), (time, 2, 60, 0, 1, 0, 9, 0)])
+    reports = typed_report_stream(spark, replay.landing, STREAM_SCHEMA, 2)
+    out = os.path.join(scratch_dir, "out")
+    query = zone_stream.start_zone_passes(reports, out, os.path.join(scratch_dir, "ck"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 10
+    with pytest.raises(StreamingQueryException, match="another query"):
+        zone_stream.start_zone_passes(reports, out, os.path.join(scratch_dir, "other")).awaitTermination()
