@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.scratch import materialize
+from roadwatch.sinks.work import materialize
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

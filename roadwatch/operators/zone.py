@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.speed import truncated_mph
@@ -73,8 +73,8 @@ def zone_reports(
     return reports.where(F.col("seg").between(first_seg, last_seg))
 
 
-def _per_second(
-    zone: DataFrame, keys: Sequence[str], first_seg: int, last_seg: int
+def per_second(
+    zone: DataFrame, keys: Sequence[str], first_seg: int | Column, last_seg: int | Column
 ) -> DataFrame:
     """One row per trip key and second: position span, end-segment flags, count."""
     return zone.groupBy(*keys, "time").agg(
@@ -87,7 +87,7 @@ def _per_second(
 
 
 def sessionize(
-    per_second: DataFrame,
+    seconds: DataFrame,
     keys: Sequence[str],
     gap_seconds: int = GAP_SECONDS,
 ) -> DataFrame:
@@ -98,7 +98,7 @@ def sessionize(
     continues a pass and one second more splits it.
     """
     session = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
-    return per_second.groupBy(*keys, session).agg(
+    return seconds.groupBy(*keys, session).agg(
         F.min("time").alias("time1"),
         F.max("time").alias("time2"),
         F.min("pos1").alias("pos1"),
@@ -123,7 +123,7 @@ def zone_passes(
     """
     keys = [*by, *TRIP_KEYS]
     zone = zone_reports(reports, first_seg, last_seg).select(*keys, "time", "pos", "seg")
-    passes = sessionize(_per_second(zone, keys, first_seg, last_seg), keys, gap_seconds)
+    passes = sessionize(per_second(zone, keys, first_seg, last_seg), keys, gap_seconds)
     return passes.select(*by, *ZONE_PASS_COLUMNS)
 
 

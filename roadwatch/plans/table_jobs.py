@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import clock, radar, stops, summaries, zone
+from roadwatch.operators import clock, congestion, radar, stops, summaries, tracks, zone
 from roadwatch.plans import batch_job
 from roadwatch.plans.ingest import shared_root
 from roadwatch.schema import RESULT_FILES
@@ -91,6 +91,36 @@ def run_vehicle_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.vehicle_records(_reports(spark, tables_dir))
 
 
+def run_shared_vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports under each vehicle id, split into tracks of single vehicles."""
+    return tracks.vehicle_tracks(_reports(spark, tables_dir))
+
+
+def run_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from each segment to each other one, and how long they take."""
+    return tracks.trip_flows(tracks.vehicle_tracks(_reports(spark, tables_dir)))
+
+
+def run_fine_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every average-speed fine with the reports it rests on."""
+    return tracks.fine_case_files(_reports(spark, tables_dir))
+
+
+def run_zone_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest number of vehicles in the control zone at once, per ten minutes."""
+    return congestion.zone_occupancy(_reports(spark, tables_dir))
+
+
+def run_congestion_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slow segments merged into traffic jams."""
+    return congestion.congestion_clusters(_reports(spark, tables_dir))
+
+
+def run_zone_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete passes and fines for every place that the control zone could have."""
+    return congestion.zone_placement(_reports(spark, tables_dir))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_lines(spark, os.path.join(tables_dir, "report_lines.parquet"))
 

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from roadwatch.operators import radar, stops, summaries, zone
+from roadwatch.operators import congestion, radar, stops, summaries, zone
 from roadwatch.plans import table_jobs
 from roadwatch.streaming import late
 
@@ -25,6 +25,8 @@ CASES = [
     ("accident_witnesses", table_jobs.run_accident_witnesses, summaries.ACCIDENT_WITNESSES_SQL),
     ("segment_speed_profile", table_jobs.run_segment_speed_profile, summaries.SEGMENT_SPEED_PROFILE_SQL),
     ("vehicle_records", table_jobs.run_vehicle_records, summaries.VEHICLE_RECORDS_SQL),
+    ("zone_occupancy", table_jobs.run_zone_occupancy, congestion.ZONE_OCCUPANCY_SQL),
+    ("zone_placement", table_jobs.run_zone_placement, congestion.ZONE_PLACEMENT_SQL),
     ("late_counts", table_jobs.run_stream_late_counts, late.LATE_COUNTS_SQL),
 ]
 
