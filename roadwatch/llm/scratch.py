@@ -1,27 +1,12 @@
-"""Intermediate tables in the shared folder, so that lost executors cost no recomputation."""
+"""Names of columns that operators add for a while, and the shared folder for intermediate tables."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from roadwatch.sinks.work import materialize, shared_path
 
-
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A new path under the session's ``spark.checkpoint.dir``.
-
-    Where that setting is missing, as in a session on one machine, a temporary
-    folder takes its place; on a cluster the setting must name shared storage.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="roadwatch-shared-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+__all__ = ["free_name", "materialize", "shared_path"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -30,10 +15,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to the shared folder once and return it read back."""
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
