@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadwatch.schema import PARSED_LINE_COLUMNS, REPORT_COLUMNS
 from roadwatch.sinks.files import HadoopFiles
+from roadwatch.sinks.work import materialize
 from roadwatch.sources.lines import (
     bom_first_rows,
     classify_lines,
@@ -57,14 +60,17 @@ class IngestedReports:
 
     spark: SparkSession
     path: str
+    schema: StructType
+    """Columns of the work table, which has no files to take them from where the input has no lines."""
 
     @property
     def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    @property
+    @cached_property
     def offsets(self) -> DataFrame:
-        return split_offsets(self.stored.select("path", "file_size", "split_start", "row_id", "line_bytes"))
+        """Where the lines of each file split begin: a small table, computed once for all that reads it."""
+        return materialize(split_offsets(self.stored.select("path", "file_size", "split_start", "row_id", "line_bytes")), "line-offsets")
 
     @property
     def reports(self) -> DataFrame:
@@ -120,8 +126,9 @@ def ingest_lines(lines: DataFrame, work_dir: str) -> IngestedReports:
         F.octet_length("line").alias("line_bytes"),
         F.when(F.col("valid"), F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
     )
-    classified.drop("valid").write.partitionBy("status").parquet(work_dir)
-    return IngestedReports(lines.sparkSession, work_dir)
+    stored = classified.drop("valid")
+    stored.write.partitionBy("status").parquet(work_dir)
+    return IngestedReports(lines.sparkSession, work_dir, stored.schema)
 
 
 def ingest_files(spark: SparkSession, input_path: str, work_dir: str) -> IngestedReports:

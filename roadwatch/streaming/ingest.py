@@ -99,6 +99,9 @@ def start_report_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting the files of ``landing``; returns the running query."""
+    for folder in (reports_dir, quarantine_dir):  # They can be read before anything has arrived.
+        files = HadoopFiles(spark, folder)
+        files.fs.mkdirs(files.root)
     lines = text_line_stream(spark, landing)
     writer = (
         lines.writeStream.foreachBatch(

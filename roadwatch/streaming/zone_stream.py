@@ -9,10 +9,8 @@ One micro-batch may hold many arrival batches. Every report carries the clock
 of its own batch and of the one before, so a pass closes at the same point
 however the batches are grouped and wherever the stream is stopped. Open passes
 are kept as a table. Each micro-batch writes its passes, open and closed, to a
-new folder and then one small commit with the folder, the clock and the number
-of late reports; a micro-batch that runs again after its commit is skipped. Only
-the last commit is read to go on, however long the stream has run. Commits carry
-the id of their query, since micro-batches of another one would count from 0 again.
+new folder and then one small commit (:mod:`roadwatch.streaming.commits`) with the
+folder, the clock and the number of late reports.
 """
 
 from __future__ import annotations
@@ -23,20 +21,18 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.zone import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, TRIP_KEYS
 from roadwatch.schema import ZONE_PASS_COLUMNS
-from roadwatch.sinks.files import HadoopFiles, write_single_file
+from roadwatch.streaming import commits
 
 PASS_SCHEMA = (
     "vid INT, xway INT, dir INT, time1 INT, time2 INT, pos1 INT, pos2 INT, "
     "saw_first BOOLEAN, saw_last BOOLEAN, n_reports BIGINT, open BOOLEAN"
 )
-COMMIT_SCHEMA = "epoch BIGINT, folder STRING, batch BIGINT, top INT, clock INT, late BIGINT, query STRING"
+COMMIT_SCHEMA = "folder STRING, batch BIGINT, top INT, clock INT, late BIGINT"
 PASS_TYPES = [*[pa.int32()] * 7, *[pa.bool_()] * 2, pa.int64(), pa.bool_()]
 SPANS = ["time1", "time2", "pos1", "pos2", "saw_first", "saw_last", "n_reports"]
 
@@ -98,26 +94,7 @@ def _advance(clock: int | None, gap: int):
 
 def read_commits(spark: SparkSession, folder: str) -> DataFrame:
     """One row per arrival batch: its micro-batch, clock and number of late zone reports."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(folder, "commits"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-
-
-def _commit_file(epoch: int) -> str:
-    return f"commit-{epoch:012d}.parquet"
-
-
-def _last_commit(spark: SparkSession, folder: str, epoch: int) -> Row | None:
-    """The state after the last committed micro-batch up to ``epoch``; those without reports commit nothing."""
-    files = HadoopFiles(spark, f"{folder}/commits")
-    for number in range(epoch, -1, -1):
-        path = files.path(_commit_file(number))
-        if files.fs.exists(path):
-            return spark.read.schema(COMMIT_SCHEMA).parquet(path.toString()).orderBy(F.desc("batch")).first()
-    return None
+    return commits.read_commits(spark, folder, COMMIT_SCHEMA)
 
 
 def start_zone_passes(
@@ -140,28 +117,14 @@ def start_zone_passes(
     micro-batch closes and its number, again with the same ones if it runs again.
     Returns the query.
     """
-    spark = reports.sparkSession
 
-    def process(arrived: DataFrame, epoch: int) -> None:
+    def advance(arrived: DataFrame, epoch: int, committed: list[Row]) -> list[tuple]:
         spark = arrived.sparkSession
-        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        last = _last_commit(spark, folder, epoch)
-        if last and last["query"] != query:
-            raise RuntimeError(f"{folder} holds the passes of another query: keep its checkpoint or take a new folder")
-        if last and last["epoch"] == epoch:
-            return
-        # Looked at more than once, but read from the source only once.
-        arrived = arrived.select("batch", *TRIP_KEYS, "time", "pos", "seg").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            advance(arrived, epoch, last, query)
-        finally:
-            arrived.unpersist()
-
-    def advance(arrived: DataFrame, epoch: int, last: Row | None, query: str) -> None:
+        last = max(committed, key=lambda row: row["batch"], default=None)
         in_zone = F.col("seg").between(first_seg, last_seg)
         tops = arrived.groupBy("batch").agg(F.max(F.when(in_zone, F.col("time"))).alias("top")).orderBy("batch").collect()
         if not tops:
-            return
+            return []
         top, clock, clocks = (last["top"], last["clock"], []) if last else (None, None, [])
         number = last["batch"] if last else None
         for row in tops:
@@ -192,11 +155,10 @@ def start_zone_passes(
             passes = spark.read.schema(PASS_SCHEMA).parquet(os.path.join(folder, name))
             publish(passes.where("not open").select(*ZONE_PASS_COLUMNS), epoch)
         dropped = {r["batch"]: r["late"] for r in zone.where(late).groupBy("batch").agg(F.count("*").alias("late")).collect()}
-        commit = [(epoch, name, batch, top, clock, dropped.get(batch, 0), query) for batch, top, clock, _ in clocks]
-        write_single_file(spark.createDataFrame(commit, COMMIT_SCHEMA), f"{folder}/commits", _commit_file(epoch), fmt="parquet")
+        return [(name, batch, top, clock, dropped.get(batch, 0)) for batch, top, clock, _ in clocks]
 
-    writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    reports = reports.select("batch", *TRIP_KEYS, "time", "pos", "seg")
+    return commits.start_committed(reports, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
 
 
 def read_open_passes(spark: SparkSession, folder: str) -> DataFrame:
