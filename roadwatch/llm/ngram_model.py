@@ -3,12 +3,14 @@
 The probability of a word ``w`` after ``a b`` is ``(c(a b w) + k p(w | b)) / (c(a b) + k)``,
 that after ``b`` alone ``(c(b w) + k p(w)) / (c(b) + k)``, where ``c`` are counts
 over the whole training corpus and ``p(w)`` is the smoothed frequency of the word
-alone. A run that no training text has thus falls back to the shorter one.
+alone. A run that no training text has thus falls back to the shorter one. The share
+``c(a b w) / (c(a b) + k)`` of a run is stored in a byte, on a logarithmic scale.
 
 Pairs are dealt by hash into shards of even size, so the pairs of a common word
-are spread over all of them. A shard is a trie of two levels: the hashes of pairs
+are spread over all of them, and there are as many shards as the corpus needs for
+each to fit a task. A shard is a trie of two levels: the hashes of pairs
 and their counts, with monotone pointers to the words that follow, and each
-following word's hash and count. Shards are files in a shared folder that tasks
+following word's hash and share. Shards are files in a shared folder that tasks
 map into memory.
 """
 
@@ -26,6 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadwatch.llm.elias_fano import EliasFano, lower_bound
 from roadwatch.llm.scratch import materialize, shared_path
@@ -38,6 +41,10 @@ SUCCESSOR_BYTES = 5
 FLUSH_WORDS = 3_000_000
 SCORED_BYTES = 8_000_000
 LARGE = 255
+#: Text whose counts make one shard.
+SHARD_BYTES = 8_000_000
+#: Shares are stored as the nearest of this many steps to a power of ten, down to 10 ** (-255 / SHARE_STEPS).
+SHARE_STEPS = 32
 WORDS, PAIRS = 0, 1
 
 
@@ -204,6 +211,15 @@ def _read_counts(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np
     return counts
 
 
+def share_codes(shares: np.ndarray) -> np.ndarray:
+    """Shares of one or less in a byte each."""
+    return np.minimum(np.rint(-SHARE_STEPS * np.log10(shares)), 255).astype(np.uint8)
+
+
+def read_shares(codes: np.ndarray) -> np.ndarray:
+    return 10.0 ** (-codes.astype(float) / SHARE_STEPS)
+
+
 @dataclass(frozen=True)
 class Level:
     """The files of one level of the model by shard."""
@@ -244,13 +260,13 @@ class NgramModel:
         return counts[same]
 
     def count_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """How often training texts have each word after the one before it, and after the two before it.
+        """How often training texts have each word after the one before it, and its share of what follows the two before it.
 
         The start of a text counts as a word before it. A first word has no two
-        words before it, and 0 as its second count.
+        words before it, and no share.
         """
         keys, same = np.unique(pair_keys(words), return_inverse=True)
-        pairs, triples = np.zeros(len(keys), np.int64), np.zeros(len(same), np.int64)
+        pairs, shares = np.zeros(len(keys), np.int64), np.zeros(len(same))
         later = np.delete(np.arange(len(same)), words.first[:-1])
         later = later[np.argsort(same[later - 1])]
         context, after = same[later - 1], _shortened(words.hash[later])
@@ -266,8 +282,8 @@ class NgramModel:
                 return sum(successors[at * SUCCESSOR_BYTES + i].astype(np.uint64) << np.uint64(8 * i) for i in range(SUCCESSOR_BYTES))
 
             found = lower_bound(read, after[asked], *(pointers.access(above + i).astype(np.int64) for i in (0, 1)))
-            triples[later[asked[found >= 0]]] = _read_counts(arrays, "follows", found[found >= 0])
-        return pairs[same], triples
+            shares[later[asked[found >= 0]]] = read_shares(arrays["shares"][found[found >= 0]])
+        return pairs[same], shares
 
 
 def _build(folder: str, shards: int):
@@ -278,8 +294,9 @@ def _build(folder: str, shards: int):
         counts = np.add.reduceat(follows, begins)
         arrays = {**_coded("keys", keys[begins] - _least_key(shard, shards)), **_coded_counts("counts", counts)}
         if level == PAIRS:
+            shares = follows / (np.repeat(counts, np.diff(np.append(begins, len(keys)))) + PRIOR_WEIGHT)
             successors = after.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BYTES].ravel()
-            arrays |= {**_coded("pointers", np.append(begins, len(keys))), "successors": successors, **_coded_counts("follows", follows)}
+            arrays |= {**_coded("pointers", np.append(begins, len(keys))), "successors": successors, "shares": share_codes(shares)}
         file = _write_arrays(folder, arrays)
         return pa.table({"level": table.column("level")[:1], "shard": table.column("shard")[:1], "file": [file], "tokens": [int(counts.sum())], "size": [len(counts)]})
 
@@ -290,14 +307,13 @@ def train(documents: DataFrame) -> NgramModel:
     """Count all words, pairs and runs of three words of the ``text`` column and write the model to the shared folder.
 
     Words are separated by ASCII white space, A-Z in lower case; every text ends
-    with one more word that marks its end. Null texts count as empty. The model
-    has one shard for each shuffle partition.
+    with one more word that marks its end. Null texts count as empty.
     """
     spark = documents.sparkSession
     folder = shared_path(spark, "ngrams")
     system, root = FileSystem.from_uri(folder)
     system.create_dir(root)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
     counts = documents.select("text").mapInArrow(_counter(shards), "level int, shard int, counts binary")
     built = counts.groupBy("level", "shard").applyInArrow(_build(folder, shards), "level int, shard int, file string, tokens long, size long")
@@ -320,13 +336,14 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
         for part in slices(batches, limit=SCORED_BYTES):
             words = with_ends(_join([split_words(p.column("text"), ~SPACE) for p in slices([part])]))
             counts = model.count_words(words)
-            pairs, triples = model.count_runs(words)
+            pairs, shares = model.count_runs(words)
             before, two_before = np.append(0, counts[:-1]), np.append(0, pairs[:-1])
             before[words.first[:-1]] = counts[words.first[1:] - 1]
             two_before[words.first[:-1]] = 0
             single = model.frequency(counts)
             chance = (pairs + PRIOR_WEIGHT * single) / (before + PRIOR_WEIGHT)
-            chance = (triples + PRIOR_WEIGHT * chance) / (two_before + PRIOR_WEIGHT)
+            # A share may have been rounded up.
+            chance = np.minimum(shares + PRIOR_WEIGHT * chance / (two_before + PRIOR_WEIGHT), 1.0)
             begins = words.first[:-1]
             columns = [words.count, np.add.reduceat((counts > 0).astype(np.int64), begins)]
             columns += [np.add.reduceat(np.log10(x), begins) for x in (single, chance)]

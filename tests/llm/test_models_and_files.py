@@ -92,7 +92,13 @@ def test_elias_fano_finds_and_reads_values():
         assert ((code.find(asked) >= 0) == np.isin(asked, values)).all()
 
 
-def test_language_model_matches_plain_counts(documents, texts):
+@pytest.mark.parametrize("shard_bytes", [10_000_000, 4000])
+def test_language_model_matches_plain_counts(documents, texts, shard_bytes, monkeypatch):
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", shard_bytes)
+
+    def stored(share):
+        return 10 ** (-round(-32 * math.log10(share)) / 32) if share else 0
+
     known = {d: [*re.findall("[^\x20\x09-\x0d]+", (t or "").replace("E", "e")), None] for d, t in texts.items()}
     words, pairs, triples = Counter(), Counter(), Counter()
     for own in (w for d, w in known.items() if d % 5):
@@ -106,7 +112,7 @@ def test_language_model_matches_plain_counts(documents, texts):
         single = [(words[w] + 0.1) / (model.tokens + 0.1 * (len(words) + 1)) for w in own]
         both = [(pairs[a, b] + 2 * p) / (words[a] + 2) for a, b, p in zip([None, *own], own, single)]
         runs = zip([None, *own], own, own[1:], both[1:])
-        three = both[:1] + [(triples[a, b, c] + 2 * p) / (pairs[a, b] + 2) for a, b, c, p in runs]
+        three = both[:1] + [stored(triples[a, b, c] / (pairs[a, b] + 2)) + 2 * p / (pairs[a, b] + 2) for a, b, c, p in runs]
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(words[w] > 0 for w in own))
         assert row["base_score"] == pytest.approx(sum(map(math.log10, single)))
         assert row["score"] == pytest.approx(sum(map(math.log10, three)))
