@@ -80,9 +80,10 @@ def fingerprint_texts(rows: DataFrame, text: str = "text", others: tuple[str, ..
 
     Returns the remaining columns, ``fingerprint``, and for each other column
     ``<name>_fingerprint`` and ``near_<name>``, how much of the text the other
-    contains. Null texts count as empty.
+    contains. Null texts count as empty. Columns of the input with these names are replaced.
     """
-    kept = [c for c in rows.columns if c not in (text, *others)]
+    made = {"fingerprint", *(f"{name}_fingerprint" for name in others), *(f"near_{name}" for name in others)}
+    kept = [c for c in rows.columns if c not in (text, *others) and c not in made]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):

@@ -100,7 +100,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, used
 
 
-def _pack_group(capacity: int, number: str):
+def _pack_group(capacity: int, number: str, settled: str):
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", number)])
         lengths = group.column("length").to_numpy()
@@ -109,18 +109,18 @@ def _pack_group(capacity: int, number: str):
         certified = used <= fewest_sequences(np.bincount(lengths, minlength=capacity + 1))
         group = group.set_column(group.column_names.index("sequence_id"), "sequence_id", pa.array(sequence))
         group = group.set_column(group.column_names.index("offset"), "offset", pa.array(offset))
-        return group.append_column("settled", pa.array((filled == capacity) | certified))
+        return group.append_column(settled, pa.array((filled == capacity) | certified))
 
     return pack
 
 
-def _packed(pieces: DataFrame, number: str, total: int, turn: int, capacity: int, group_pieces: int) -> DataFrame:
-    groups = -(-total // group_pieces)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(number, F.lit(turn)), F.lit(groups)))
-    schema = T.StructType([*dealt.schema.fields, T.StructField("settled", T.BooleanType())])
-    packed = dealt.groupBy("_group").applyInArrow(_pack_group(capacity, number), schema)
-    sequence = F.shiftleft(F.lit(turn).cast("long"), 56) + F.shiftleft("_group", 24) + F.col("sequence_id")
-    return materialize(packed.withColumn("sequence_id", sequence).drop("_group"), "packed")
+def _packed(pieces: DataFrame, number: str, settled: str, total: int, turn: int, capacity: int, group_pieces: int) -> DataFrame:
+    groups, group = -(-total // group_pieces), free_name(pieces, "_group")
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(number, F.lit(turn)), F.lit(groups)))
+    schema = T.StructType([*dealt.schema.fields, T.StructField(settled, T.BooleanType())])
+    packed = dealt.groupBy(group).applyInArrow(_pack_group(capacity, number, settled), schema)
+    sequence = F.shiftleft(F.lit(turn).cast("long"), 56) + F.shiftleft(group, 24) + F.col("sequence_id")
+    return materialize(packed.withColumn("sequence_id", sequence).drop(group), "packed")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -131,17 +131,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     the sequence; the pieces of a sequence follow each other without gaps.
     """
     # Pieces are dealt by a number of their own, as many may share a doc_id or have none.
-    number = free_name(pieces, "_number")
+    number, settled_in = free_name(pieces, "_number"), free_name(pieces, "_settled")
     rest = pieces.withColumns({number: F.monotonically_increasing_id(), "sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     done, sequences, turn = None, None, 0
     while total := rest.count():
-        packed = _packed(rest, number, total, turn, capacity, group_pieces)
+        packed = _packed(rest, number, settled_in, total, turn, capacity, group_pieces)
         used = packed.where("offset = 0").count()
         if sequences is not None and used >= sequences:
             break
-        settled = packed.where("settled").drop("settled")
+        settled = packed.where(settled_in).drop(settled_in)
         done = settled if done is None else done.union(settled)
-        rest = packed.where("not settled").drop("settled")
+        rest = packed.where(~F.col(settled_in)).drop(settled_in)
         sequences, turn = rest.where("offset = 0").count(), turn + 1
     return (rest if done is None else done.union(rest)).drop(number)
 

@@ -69,9 +69,10 @@ def test_packed_sequences_have_no_gaps(documents, ids):
 
 
 def test_pieces_without_an_id_are_dealt_into_many_groups(spark):
-    pieces = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).alias("start"), F.lit(9).alias("length"))
+    pieces = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).alias("start"), F.lit(9).alias("length"), F.lit("x").alias("settled"), F.lit("y").alias("_group"))
     rows = packing.pack(packing.materialize(pieces, "pieces"), capacity=9, group_pieces=50).collect()
     groups = Counter(r["sequence_id"] >> 24 for r in rows)
+    assert {(r["settled"], r["_group"]) for r in rows} == {("x", "y")}
     assert len({r["sequence_id"] for r in rows}) == 400 and len(groups) == 8 and max(groups.values()) < 100
 
 
