@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from roadwatch.llm.words import hash_runs, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-TABLE_SIZE = 1 << 21
+TABLE_SIZE = 1 << 22
 MOST_PIECES = TABLE_SIZE // 2
 MOST_BYTES = 1 << 26
 #: The parts of a text that byte-level pair encoding merges within.
@@ -64,7 +64,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.part = lru_cache(maxsize=20_000)(self._part)
+        self.part = lru_cache(maxsize=100_000)(self._part)
         self._forget()
 
     def _forget(self) -> None:
