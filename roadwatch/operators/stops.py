@@ -59,7 +59,7 @@ def stopped_reports(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("spd") == F.lit(0))
 
 
-def _last_n(values: Column, n: int) -> Column:
+def last_n(values: Column, n: int) -> Column:
     """The last ``n`` elements of an array, fewer if it is shorter."""
     return F.slice(values, F.greatest(F.size(values) - F.lit(n - 1), F.lit(1)), n)
 
@@ -119,7 +119,7 @@ def stop_windows(
         F.coalesce(
             F.sum("cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("before"),
-        _last_n(earlier, back).alias("prev"),
+        last_n(earlier, back).alias("prev"),
     )
 
     # Every chunk has a summary row, and the keys are those of the window above,

@@ -18,6 +18,7 @@ the control zone when it stopped.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.operators.stops import windows_to_accidents
 from roadwatch.operators.zone import passes_to_speeds, speeds_to_fines
 from roadwatch.schema import (
     ACCIDENTS_FILE,
@@ -34,14 +36,11 @@ from roadwatch.schema import (
     SPEED_FINES_FILE,
 )
 from roadwatch.sinks.files import HadoopFiles, write_part_files, write_single_file
-from roadwatch.streaming.detectors import (
-    state_on_disk,
-    stream_accidents,
-    stream_speed_fines,
-)
+from roadwatch.streaming.detectors import stream_speed_fines
 from roadwatch.streaming.ingest import BATCH_COLUMN, start_report_ingest
 from roadwatch.streaming.late import late_zone_reports
 from roadwatch.streaming.sources import typed_report_stream
+from roadwatch.streaming.stop_stream import start_stop_windows
 from roadwatch.streaming.zone_stream import read_open_passes, start_zone_passes
 
 INGESTED_SCHEMA = T.StructType(
@@ -80,6 +79,10 @@ class StreamJobLayout:
     def passes(self) -> str:
         return os.path.join(self.out_dir, "passes")
 
+    @property
+    def stops(self) -> str:
+        return os.path.join(self.out_dir, "stops")
+
     def output(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
@@ -102,8 +105,7 @@ def _start_csv(frame: DataFrame, path: str, checkpoint: str, available_now: bool
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with state_on_disk(frame.sparkSession):
-        return writer.start(path)
+    return writer.start(path)
 
 
 def _pass_fines(passes: DataFrame) -> DataFrame:
@@ -113,31 +115,36 @@ def _pass_fines(passes: DataFrame) -> DataFrame:
 def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now: bool = True) -> list[StreamingQuery]:
     """Stage 2: the three detectors over the typed table.
 
-    Average-speed fines are written in parallel for every micro-batch, under names
-    of its own, so one that runs again replaces its files.
+    Average-speed fines and accident alerts are written in parallel for every
+    micro-batch, under names of its own, so one that runs again replaces its files.
     """
     # The detectors may start before the ingest has written anything.
     files = HadoopFiles(spark, layout.reports)
     files.fs.mkdirs(files.root)
     reports = typed_report_stream(spark, layout.reports, INGESTED_SCHEMA, GROUPED_BATCHES)
-    results = {
-        SPEED_FINES_FILE: stream_speed_fines(reports),
-        ACCIDENTS_FILE: stream_accidents(reports, arrival=(BATCH_COLUMN,)),
-    }
-    queries = [
-        _start_csv(fines, layout.output(name), layout.checkpoint(name), available_now) for name, fines in results.items()
-    ]
-    output = layout.output(AVG_SPEED_FINES_FILE)
-    files.fs.mkdirs(HadoopFiles(spark, output).root)
+
+    def parts_of(name: str, results: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        output = layout.output(name)
+        files.fs.mkdirs(HadoopFiles(spark, output).root)
+        return lambda found, epoch: write_part_files(results(found), output, f"part-{epoch:012d}")
+
+    radar = _start_csv(stream_speed_fines(reports), layout.output(SPEED_FINES_FILE), layout.checkpoint(SPEED_FINES_FILE), available_now)
+    stops = start_stop_windows(
+        reports,
+        layout.stops,
+        layout.checkpoint(ACCIDENTS_FILE),
+        available_now=available_now,
+        publish=parts_of(ACCIDENTS_FILE, windows_to_accidents),
+    )
     zone = start_zone_passes(
         reports,
         layout.passes,
         layout.checkpoint(AVG_SPEED_FINES_FILE),
         available_now=available_now,
         numbered=True,
-        publish=lambda passes, epoch: write_part_files(_pass_fines(passes), output, f"part-{epoch:012d}"),
+        publish=parts_of(AVG_SPEED_FINES_FILE, _pass_fines),
     )
-    return [*queries, zone]
+    return [radar, stops, zone]
 
 
 def run_stream_job(spark: SparkSession, landing: str, out_dir: str, checkpoint_root: str) -> StreamJobLayout:

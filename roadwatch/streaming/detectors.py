@@ -1,142 +1,20 @@
-"""The detectors over a stream of typed reports.
+"""Radar fines over a stream of typed reports: a stateless filter and projection.
 
-* Radar fines are a filter and a projection: stateless, any batch split.
-* Zone passes are in :mod:`roadwatch.streaming.zone_stream`.
-* Stop windows keep, per vehicle and position, the last three stopped times
-  and how many stopped reports came before, with ``applyInPandasWithState``.
-  State never expires: four stops may be hours apart. Within a micro-batch a
-  key's reports are ordered by the arrival column (batch number or file) and
-  then by ``time, xway, seg, dir``, so a report arriving later comes after
-  earlier arrivals whatever its time.
+Zone passes of a stream are in :mod:`roadwatch.streaming.zone_stream`, stop
+windows and accident alerts in :mod:`roadwatch.streaming.stop_stream`.
 """
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
-from roadwatch.operators.stops import STOP_ORDER, WINDOW_SIZE, windows_to_accidents
-from roadwatch.schema import STOP_WINDOW_COLUMNS
-
-# State of long-running streams is kept on local disk, not on the executor heap.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-}
-
-
-@contextlib.contextmanager
-def state_on_disk(spark):
-    """Streaming queries started inside this block keep their state on disk.
 
-    Spark reads the setting when a query starts; the session's earlier value
-    comes back afterwards.
-    """
-    previous = {k: spark.conf.get(k, None) for k in STATE_STORE}
-    for key, value in STATE_STORE.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+STREAM_SPEED_FINES_SQL = """
+SELECT time, vid, xway, seg, dir, spd FROM report_stream WHERE spd > 90
+"""
 
 
 def stream_speed_fines(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
-    """Radar fines of a report stream; a stateless filter and projection."""
+    """Radar fines of a report stream, for any split into micro-batches."""
     return speed_fines(reports, limit)
-
-
-_STOP_STATE = "recent ARRAY<INT>, seen BIGINT"
-_STOP_OUTPUT = "time1 INT, time2 INT, n INT, vid INT, xway INT, seg INT, dir INT, pos INT"
-
-
-def _stop_window_state(size: int, arrival: Sequence[str]):
-    back = size - 1
-    order = [*arrival, *STOP_ORDER]
-
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        recent, seen = (list(state.get[0]), int(state.get[1])) if state.exists else ([], 0)
-        times = np.concatenate([np.asarray(recent, dtype="int64"), rows["time"].to_numpy("int64")])
-        k = len(recent)
-        # Windows of the new rows: each is the row and up to `back` rows before it.
-        lo = np.full(back, np.iinfo("int64").max)
-        hi = np.full(back, np.iinfo("int64").min)
-        padded_lo = np.concatenate([lo[: back - k], times])
-        padded_hi = np.concatenate([hi[: back - k], times])
-        view_lo = np.lib.stride_tricks.sliding_window_view(padded_lo, size)
-        view_hi = np.lib.stride_tricks.sliding_window_view(padded_hi, size)
-        n_new = len(rows)
-        out = pd.DataFrame(
-            {
-                "time1": view_lo.min(axis=1)[-n_new:].astype("int32"),
-                "time2": view_hi.max(axis=1)[-n_new:].astype("int32"),
-                "n": np.minimum(seen + np.arange(1, n_new + 1), size).astype("int32"),
-                "vid": np.int32(key[0]),
-                "xway": rows["xway"].to_numpy("int32"),
-                "seg": rows["seg"].to_numpy("int32"),
-                "dir": rows["dir"].to_numpy("int32"),
-                "pos": np.int32(key[1]),
-            }
-        )
-        state.update(([int(t) for t in times[-back:]], min(seen + n_new, size)))
-        yield out
-
-    return update
-
-
-def stream_stop_windows(
-    reports: DataFrame, arrival: Sequence[str] = ("batch",), size: int = WINDOW_SIZE
-) -> DataFrame:
-    """For every stopped report as it arrives, its window of up to ``size`` reports.
-
-    ``arrival`` names the columns that order arrivals (the batch number, or
-    the file a line came from); they must increase from one micro-batch to
-    the next. Output columns: ``time1, time2, n, vid, xway, seg, dir, pos``.
-    """
-    stopped = reports.where(F.col("spd") == F.lit(0)).select("vid", "pos", *arrival, *STOP_ORDER)
-    windows = stopped.groupBy("vid", "pos").applyInPandasWithState(
-        _stop_window_state(size, arrival),
-        outputStructType=_STOP_OUTPUT,
-        stateStructType=_STOP_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return windows.select(*STOP_WINDOW_COLUMNS)
-
-
-def stream_accidents(
-    reports: DataFrame, arrival: Sequence[str] = ("batch",), size: int = WINDOW_SIZE
-) -> DataFrame:
-    """Accident alerts of a report stream: the full stop windows."""
-    return windows_to_accidents(stream_stop_windows(reports, arrival, size), size)
-
-
-# The stop windows of a delivered stream, in DuckDB: arrivals in batch order
-# first, then the batch-style order within a batch.
-STREAM_STOP_WINDOWS_SQL = """
-SELECT min(time) OVER w AS time1, max(time) OVER w AS time2, CAST(count(*) OVER w AS INT) AS n,
-       vid, xway, seg, dir, pos
-FROM report_stream WHERE spd = 0
-WINDOW w AS (PARTITION BY vid, pos ORDER BY batch, time, xway, seg, dir
-             ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
-"""
-
-STREAM_ACCIDENTS_SQL = f"""
-SELECT time1, time2, vid, xway, seg, dir, pos FROM ({STREAM_STOP_WINDOWS_SQL}) windows WHERE n = 4
-"""
-
-STREAM_SPEED_FINES_SQL = """
-SELECT time, vid, xway, seg, dir, spd FROM report_stream WHERE spd > 90
-"""

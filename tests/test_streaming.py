@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from helpers import csv_reports
 from roadwatch.operators.stops import stop_windows
 from roadwatch.schema import REPORT_COLUMNS
-from roadwatch.streaming import detectors, zone_stream
+from roadwatch.streaming import stop_stream, zone_stream
 from roadwatch.streaming.sources import typed_report_stream
 
 STREAM_SCHEMA = T.StructType(
@@ -41,25 +42,6 @@ class Replay:
         os.utime(target, (stamp, stamp))
         self.count += 1
 
-    def run(self, build, name, files_per_trigger=1):
-        reports = typed_report_stream(self.spark, self.landing, STREAM_SCHEMA, files_per_trigger)
-        with detectors.state_on_disk(self.spark):
-            query = (
-                build(reports)
-                .writeStream.format("parquet")
-                .option("checkpointLocation", os.path.join(self.root, f"ck-{name}"))
-                .option("path", os.path.join(self.root, f"out-{name}"))
-                .outputMode("append")
-                .trigger(availableNow=True)
-                .start()
-            )
-        query.awaitTermination()
-        return query
-
-    def output(self, name):
-        path = os.path.join(self.root, f"out-{name}")
-        return self.spark.read.parquet(path).collect() if os.path.exists(path) else []
-
 
 def zone_row(time, vid, seg=54, pos=0, xway=0, dir_=0):
     return (time, vid, 60, xway, 1, dir_, seg, pos)
@@ -120,18 +102,23 @@ def test_missing_numbers_can_stand_for_batches_without_reports(spark, scratch_di
     assert [p for p in passes_of(replay, out, ended=True) if p[0] == 1] == want
 
 
+def run_stops(replay, files_per_trigger=1):
+    """Stream what has not been read yet; all stop windows so far."""
+    reports = typed_report_stream(replay.spark, replay.landing, STREAM_SCHEMA, files_per_trigger)
+    out = os.path.join(replay.root, "stops")
+    stop_stream.start_stop_windows(reports, out, os.path.join(replay.root, "ck-stops")).awaitTermination()
+    return sorted(tuple(r) for r in stop_stream.read_stop_windows(replay.spark, out).fillna(0, "xway").collect())
+
+
 def test_stream_stop_windows_across_batches_and_restart(spark, scratch_dir):
     replay = Replay(spark, scratch_dir)
     stop = lambda t: (t, 1, 0, 0, 1, 0, 5, 77)
     replay.add([stop(0), stop(30)])
     replay.add([stop(60)])
-    replay.run(detectors.stream_stop_windows, "stops")
-    assert sorted((r.time1, r.time2, r.n) for r in replay.output("stops")) == [(0, 0, 1), (0, 30, 2), (0, 60, 3)]
+    assert [r[:3] for r in run_stops(replay)] == [(0, 0, 1), (0, 30, 2), (0, 60, 3)]
     # A later batch comes after earlier arrivals, even with a smaller time.
     replay.add([stop(120), stop(90)])
-    replay.run(detectors.stream_stop_windows, "stops")
-    got = sorted((r.time1, r.time2, r.n) for r in replay.output("stops"))
-    assert got == [(0, 0, 1), (0, 30, 2), (0, 60, 3), (0, 90, 4), (30, 120, 4)]
+    assert [r[:3] for r in run_stops(replay)] == [(0, 0, 1), (0, 30, 2), (0, 60, 3), (0, 90, 4), (30, 120, 4)]
 
 
 @pytest.mark.parametrize("files_per_trigger", [1, 3])
@@ -141,12 +128,31 @@ def test_stream_stop_windows_match_batch_with_one_batch(spark, scratch_dir, file
     replay = Replay(spark, scratch_dir)
     rows = [tuple(int(v) for v in line.split(",")) for line in ACCIDENT_INPUT.strip().splitlines()]
     replay.add(rows)
-    replay.run(detectors.stream_stop_windows, "stops", files_per_trigger)
-    got = sorted(tuple(r) for r in replay.output("stops"))
+    got = run_stops(replay, files_per_trigger)
     want = sorted(tuple(r) for r in stop_windows(csv_reports(spark, ACCIDENT_INPUT)).collect())
     assert got == want
 
 
+@pytest.mark.parametrize(("files_per_trigger", "stop_after"), [(1, 4), (3, 7), (20, 1)])
+def test_stream_stop_windows_do_not_depend_on_grouping(spark, scratch_dir, files_per_trigger, stop_after):
+    rng, replay, history, expected = random.Random(3), Replay(spark, scratch_dir), {}, []
+    for batch in range(9):
+        # Made-up stops: one busy vehicle and position, ties, late reports, missing values, batches without stops.
+        rows = [
+            (rng.randrange(1500), rng.choice([0, 0, 1, batch * 100]), rng.choice([0, 0, 0, 5]), rng.choice([None, 1]), 1, rng.randrange(2), rng.randrange(2), 77)
+            for _ in range(rng.choice([0, 12, 40]))
+        ]
+        replay.add([*rows, (batch, None, 0, 0, 1, 0, 5, 77), (None, 1, 0, 0, 1, 0, 5, 77)])
+        for row in sorted((r for r in rows if r[2] == 0), key=lambda r: (r[0], r[3] or 0, r[6], r[5])):
+            times = history.setdefault((row[1], row[7]), [])
+            times.append(row[0])
+            last = times[-4:]
+            expected.append((min(last), max(last), len(last), row[1], row[3] or 0, row[6], row[5], row[7]))
+        if batch == stop_after:
+            run_stops(replay, files_per_trigger)
+    assert run_stops(replay, files_per_trigger) == sorted(expected)
+
+
 ZONE_BATCHES = [
     [zone_row(100, 1, seg=52, pos=10)],
     [zone_row(131, 2)],
