@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import clock, congestion, radar, stops, summaries, tracks, zone
+from roadwatch.operators import clock, congestion, following, radar, stops, summaries, tracks, zone
 from roadwatch.plans import batch_job
 from roadwatch.plans.ingest import shared_root
 from roadwatch.schema import RESULT_FILES
@@ -106,6 +106,16 @@ def run_fine_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.fine_case_files(_reports(spark, tables_dir))
 
 
+def run_tailgating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of vehicles too close behind the next one in their lane."""
+    return following.tailgating(_reports(spark, tables_dir))
+
+
+def run_convoys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vehicles that stay together for ten minutes or longer."""
+    return following.convoys(_reports(spark, tables_dir))
+
+
 def run_zone_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest number of vehicles in the control zone at once, per ten minutes."""
     return congestion.zone_occupancy(_reports(spark, tables_dir))
