@@ -37,7 +37,7 @@ from roadwatch.schema import (
 )
 from roadwatch.sinks.files import HadoopFiles, write_part_files, write_single_file
 from roadwatch.streaming.detectors import stream_speed_fines
-from roadwatch.streaming.ingest import BATCH_COLUMN, start_report_ingest
+from roadwatch.streaming.ingest import ARRIVAL_SCHEMA, BATCH_COLUMN, read_arrived, start_report_ingest
 from roadwatch.streaming.late import late_zone_reports
 from roadwatch.streaming.sources import typed_report_stream
 from roadwatch.streaming.stop_stream import start_stop_windows
@@ -54,6 +54,8 @@ OPEN_PASSES_FILE = "part-open.csv"
 
 # Batch files per micro-batch; no detector's result depends on the grouping.
 GROUPED_BATCHES = 64
+# Steps of the ingest per micro-batch.
+GROUPED_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,10 @@ class StreamJobLayout:
     def numbers(self) -> str:
         return os.path.join(self.out_dir, "numbers")
 
+    @property
+    def arrivals(self) -> str:
+        return os.path.join(self.out_dir, "arrivals")
+
     @property
     def passes(self) -> str:
         return os.path.join(self.out_dir, "passes")
@@ -93,7 +99,14 @@ class StreamJobLayout:
 def start_ingest(spark: SparkSession, landing: str, layout: StreamJobLayout, available_now: bool = True) -> StreamingQuery:
     """Stage 1: text files of ``landing`` into the typed and quarantine tables."""
     return start_report_ingest(
-        spark, landing, layout.reports, layout.quarantine, layout.numbers, layout.checkpoint("ingest"), available_now
+        spark,
+        landing,
+        layout.reports,
+        layout.quarantine,
+        layout.numbers,
+        layout.arrivals,
+        layout.checkpoint("ingest"),
+        available_now,
     )
 
 
@@ -120,8 +133,14 @@ def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now:
     """
     # The detectors may start before the ingest has written anything.
     files = HadoopFiles(spark, layout.reports)
-    files.fs.mkdirs(files.root)
+    for folder in (layout.reports, layout.arrivals):
+        files.fs.mkdirs(HadoopFiles(spark, folder).root)
     reports = typed_report_stream(spark, layout.reports, INGESTED_SCHEMA, GROUPED_BATCHES)
+    # Stops and passes need whole arrival batches in order.
+    arrivals = typed_report_stream(spark, layout.arrivals, ARRIVAL_SCHEMA, GROUPED_STEPS)
+
+    def load(arrived: DataFrame) -> DataFrame:
+        return read_arrived(arrived, layout.reports, INGESTED_SCHEMA)
 
     def parts_of(name: str, results: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
         output = layout.output(name)
@@ -130,19 +149,21 @@ def start_detectors(spark: SparkSession, layout: StreamJobLayout, available_now:
 
     radar = _start_csv(stream_speed_fines(reports), layout.output(SPEED_FINES_FILE), layout.checkpoint(SPEED_FINES_FILE), available_now)
     stops = start_stop_windows(
-        reports,
+        arrivals,
         layout.stops,
         layout.checkpoint(ACCIDENTS_FILE),
         available_now=available_now,
         publish=parts_of(ACCIDENTS_FILE, windows_to_accidents),
+        load=load,
     )
     zone = start_zone_passes(
-        reports,
+        arrivals,
         layout.passes,
         layout.checkpoint(AVG_SPEED_FINES_FILE),
         available_now=available_now,
         numbered=True,
         publish=parts_of(AVG_SPEED_FINES_FILE, _pass_fines),
+        load=load,
     )
     return [radar, stops, zone]
 

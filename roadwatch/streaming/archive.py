@@ -62,8 +62,8 @@ def start_archive(reports: DataFrame, folder: str, checkpoint: str, available_no
         kept = [(r["xway"], r["hour"], r["folder"]) for r in before if (r["xway"], r["hour"]) not in touched]
         return kept + [(*part, name) for part in sorted(touched)]
 
-    reports = reports.select(*REPORT, "lane", "msg_id", "arrived_at")
-    return commits.start_committed(reports, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
+    columns = [*REPORT, "lane", "msg_id", "arrived_at"]
+    return commits.start_committed(reports, columns, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ since micro-batches of another one would count from 0 again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -47,17 +47,20 @@ def read_commits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def start_committed(
     reports: DataFrame,
+    columns: Sequence[str],
     folder: str,
     checkpoint: str,
     schema: str,
     advance: Callable[[DataFrame, int, list[Row]], list[tuple]],
     available_now: bool = True,
+    load: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``advance`` for every micro-batch that has no commit yet.
 
-    ``advance`` gets the new reports, which are read from the source once, the
-    number of the micro-batch and the last commit's rows. It returns the rows of the new
+    ``advance`` gets ``columns`` of the new reports, which are read from the source
+    once, the number of the micro-batch and the last commit's rows. It returns the rows of the new
     commit, in the columns of ``schema``; without any, nothing is committed.
+    With ``load``, the stream says what has arrived and ``load`` gives the reports of it.
     """
 
     def process(arrived: DataFrame, epoch: int) -> None:
@@ -68,7 +71,7 @@ def start_committed(
             raise RuntimeError(f"{folder} holds the results of another query: keep its checkpoint or take a new folder")
         if last and last[0]["epoch"] == epoch:
             return
-        arrived = arrived.persist(StorageLevel.MEMORY_AND_DISK)
+        arrived = (load(arrived).select(*columns) if load else arrived).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = [(epoch, query, *row) for row in advance(arrived, epoch, last)]
         finally:
@@ -77,5 +80,6 @@ def start_committed(
             commit = spark.createDataFrame(rows, f"{COMMIT_COLUMNS}, {schema}")
             write_single_file(commit, f"{folder}/commits", _commit_file(epoch), fmt="parquet")
 
-    writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    stream = reports if load else reports.select(*columns)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -85,8 +85,8 @@ def start_silent_stops(
         _vehicles(latest, marks, silent_seconds).write.parquet(os.path.join(folder, name))
         return [(name, clock)]
 
-    reports = reports.select("batch", "vid", "time", "spd", *PLACE)
-    return commits.start_committed(reports, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
+    columns = ["batch", "vid", "time", "spd", *PLACE]
+    return commits.start_committed(reports, columns, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
 
 
 def read_silent_stops(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,7 @@ def start_stop_windows(
     chunk_seconds: int = CHUNK_SECONDS,
     available_now: bool = True,
     publish: Callable[[DataFrame, int], object] | None = None,
+    load: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that keeps the stop windows of a report stream under ``folder``.
 
@@ -119,6 +120,7 @@ def start_stop_windows(
     micro-batches hold whole batches in ascending order. Reports without a
     vehicle, position or time are left out. ``publish`` is called with the new windows of
     each micro-batch and its number, again with the same ones if it runs again.
+    With ``load``, ``reports`` is a stream of what has arrived, and ``load`` gives its reports.
     """
 
     def advance(arrived: DataFrame, epoch: int, before: list[Row]) -> list[tuple]:
@@ -135,8 +137,8 @@ def start_stop_windows(
         levels = _merge_levels(spark, folder, [*levels, (name, keys)], epoch)
         return [(name, level, *table) for level, table in enumerate(levels)]
 
-    reports = reports.select("batch", "spd", *GROUP, *STOP_ORDER)
-    return commits.start_committed(reports, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
+    columns = ["batch", "spd", *GROUP, *STOP_ORDER]
+    return commits.start_committed(reports, columns, folder, checkpoint, COMMIT_SCHEMA, advance, available_now, load)
 
 
 def read_stop_windows(spark: SparkSession, folder: str) -> DataFrame:

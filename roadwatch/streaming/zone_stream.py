@@ -107,6 +107,7 @@ def start_zone_passes(
     available_now: bool = True,
     numbered: bool = False,
     publish: Callable[[DataFrame, int], object] | None = None,
+    load: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Start a query that keeps the zone passes of a report stream under ``folder``.
 
@@ -115,6 +116,7 @@ def start_zone_passes(
     batches count up by one and a missing number is a batch without reports, which
     closes passes like any other. ``publish`` is called with the passes that each
     micro-batch closes and its number, again with the same ones if it runs again.
+    With ``load``, ``reports`` is a stream of what has arrived, and ``load`` gives its reports.
     Returns the query.
     """
 
@@ -157,8 +159,8 @@ def start_zone_passes(
         dropped = {r["batch"]: r["late"] for r in zone.where(late).groupBy("batch").agg(F.count("*").alias("late")).collect()}
         return [(name, batch, top, clock, dropped.get(batch, 0)) for batch, top, clock, _ in clocks]
 
-    reports = reports.select("batch", *TRIP_KEYS, "time", "pos", "seg")
-    return commits.start_committed(reports, folder, checkpoint, COMMIT_SCHEMA, advance, available_now)
+    columns = ["batch", *TRIP_KEYS, "time", "pos", "seg"]
+    return commits.start_committed(reports, columns, folder, checkpoint, COMMIT_SCHEMA, advance, available_now, load)
 
 
 def read_open_passes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from roadwatch.plans import stream_job
 from roadwatch.sinks.files import write_part_files
+from roadwatch.streaming import ingest
 
 
 def arrive(folder, name, lines, stamp):
@@ -54,6 +55,24 @@ def test_files_are_numbered_by_name_whatever_their_times(spark, scratch_dir):
     assert sorted(tuple(r) for r in typed) == [(0, "w000.csv"), (1, "w001.csv"), (2, "w002.csv")]
 
 
+def test_large_files_and_backlogs_are_split(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest.ingest_batch, "__defaults__", (2, 10))
+    landing = os.path.join(scratch_dir, "landing")
+    # Made-up stops at one place, in five files that arrive together; the third is long.
+    expected, stops = [], []
+    for number, count in enumerate((3, 1, 35, 0, 4)):
+        lines = [f"{1000 * number + 7 * i % 90},1,0,0,1,0,10,5" for i in range(count)] + ["bad line"]
+        arrive(landing, f"w{number:03d}.csv", lines, 1_000 - number)
+        expected += [(f"w{number:03d}.csv", i + 1) for i in range(count)]
+        stops += sorted(1000 * number + 7 * i % 90 for i in range(count))
+    layout = stream_job.run_stream_job(spark, landing, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+    assert sorted((r["file"], r["line_no"]) for r in stream_job.read_ingested(spark, layout).collect()) == expected
+    assert len([n for n in os.listdir(layout.reports) if n.startswith("batch-000000000002-")]) == 4
+    assert len([n for n in os.listdir(layout.arrivals) if n.endswith(".parquet")]) == 3
+    alerts = [r["line"].split(",")[:2] for r in stream_job.read_stream_outputs(spark, layout).collect()]
+    assert sorted((int(a), int(b)) for a, b in alerts) == sorted((stops[i - 3], stops[i]) for i in range(3, len(stops)))
+
+
 def test_stream_job_gives_the_same_fines_wherever_it_stops(spark, scratch_dir):
     # A pass through the zone in two reports, the second arriving after the clock has moved on.
     files = {
