@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.speed import truncated_mph
 from roadwatch.operators.components import connected_components
 from roadwatch.operators.summaries import PROFILE_SECONDS, segment_speed_profile
 from roadwatch.operators.zone import (
     AVG_SPEED_LIMIT,
     FIRST_SEGMENT,
+    GAP_SECONDS,
     LAST_SEGMENT,
     TRIP_KEYS,
     ZONE_PASSES_SQL,
-    passes_to_speeds,
-    per_second,
-    sessionize,
     zone_passes,
 )
 from roadwatch.sinks.work import materialize
@@ -111,15 +112,25 @@ def congestion_clusters(reports: DataFrame, slow_mph: int = SLOW_MPH) -> DataFra
     ).select("jam.xway", "jam.dir", F.col("jam.window_start").alias("first_window"), F.col("jam.seg").alias("start_seg"), "last_window", "min_seg", "max_seg", "cells", "reports")
 
 
+def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge ``time1`` to ``time2`` spans at most ``GAP_SECONDS`` apart, with their extremes of position and segment."""
+    seconds = F.col("time2").cast("long") - F.col("time1") + GAP_SECONDS
+    session = F.session_window(F.timestamp_seconds("time1"), F.make_interval(secs=seconds))
+    least, greatest = ("time1", "pos1", "seg1"), ("time2", "pos2", "seg2")
+    return spans.groupBy(*keys, session).agg(*(F.min(c).alias(c) for c in least), *(F.max(c).alias(c) for c in greatest)).drop("session_window")
+
+
 def zone_placement(reports: DataFrame, segments: int = ZONE_SEGMENTS, limit: float = AVG_SPEED_LIMIT) -> DataFrame:
     """Complete passes and fines for every place that a control zone of ``segments`` segments could have.
 
-    Columns: ``xway, dir, first_seg, passes, fines``. Each report counts for every zone that
-    covers its segment; rows are reduced to seconds before they are shuffled.
+    Columns: ``xway, dir, first_seg, passes, fines``. Reports are shuffled once, by vehicle and
+    segment, and merged into stays in one segment. Only these few are then counted
+    for every zone that covers the segment; a vehicle's stays are in one task by then.
     """
-    seg = F.col("seg")
-    placed = reports.select(*TRIP_KEYS, "time", "pos", "seg", F.explode(F.sequence(seg - (segments - 1), seg)).alias("first_seg"))
-    keys = ["first_seg", *TRIP_KEYS]
-    passes = sessionize(per_second(placed, keys, F.col("first_seg"), F.col("first_seg") + (segments - 1)), keys)
-    speeds = passes_to_speeds(passes, by=("first_seg",))
-    return speeds.groupBy("xway", "dir", "first_seg").agg(F.count("*").alias("passes"), F.count_if(F.col("avg_spd") > limit).alias("fines"))
+    ends = [F.col(c).alias(f"{c}{end}") for c in ("time", "pos", "seg") for end in (1, 2)]
+    stays = _merged(reports.select(*TRIP_KEYS, "time", "pos", "seg").repartition(*TRIP_KEYS, "seg").select(*TRIP_KEYS, "seg", *ends), [*TRIP_KEYS, "seg"])
+    zones = F.sequence(F.col("seg") - (segments - 1), F.col("seg"))
+    placed = stays.repartition(*TRIP_KEYS).withColumn("first_seg", F.explode(zones))
+    passes = _merged(placed, ["first_seg", *TRIP_KEYS])
+    complete = passes.where((F.col("seg1") == F.col("first_seg")) & (F.col("seg2") == F.col("first_seg") + (segments - 1)))
+    return complete.groupBy("xway", "dir", "first_seg").agg(F.count("*").alias("passes"), F.count_if(truncated_mph() > limit).alias("fines"))

@@ -6,7 +6,7 @@ import numpy as np
 from test_tracks import random_reports
 
 from roadwatch.functions import chains
-from roadwatch.operators import tracks
+from roadwatch.operators import congestion, tracks
 
 
 def plan(frame) -> str:
@@ -38,3 +38,8 @@ def test_tracks_shuffle_reports_once(spark, monkeypatch):
     monkeypatch.setattr(tracks, "materialize", lambda frame, name: materialize(written.setdefault(name, frame), name))
     tracks.vehicle_tracks(random_reports(spark).localCheckpoint())
     assert plan(written["track-blocks"]).count("Exchange") == 1 and "sightings" not in written
+
+
+def test_zones_are_placed_after_the_shuffle_of_reports(spark):
+    placed = plan(congestion.zone_placement(random_reports(spark).localCheckpoint()))
+    assert placed.rindex("Exchange") > placed.rindex("Generate")
