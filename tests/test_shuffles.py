@@ -43,3 +43,7 @@ def test_tracks_shuffle_reports_once(spark, monkeypatch):
 def test_zones_are_placed_after_the_shuffle_of_reports(spark):
     placed = plan(congestion.zone_placement(random_reports(spark).localCheckpoint()))
     assert placed.rindex("Exchange") > placed.rindex("Generate")
+
+
+def test_trips_are_added_up_without_sorting(spark):
+    assert "SortAggregate" not in plan(tracks.trip_flows(tracks.vehicle_tracks(random_reports(spark))))
