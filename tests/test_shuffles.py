@@ -47,3 +47,8 @@ def test_zones_are_placed_after_the_shuffle_of_reports(spark):
 
 def test_trips_are_added_up_without_sorting(spark):
     assert "SortAggregate" not in plan(tracks.trip_flows(tracks.vehicle_tracks(random_reports(spark))))
+
+
+def test_case_files_leave_out_tracks_before_the_zone(spark):
+    filters = [line for line in plan(tracks.fine_case_files(random_reports(spark).localCheckpoint())).splitlines() if " Filter " in line]
+    assert any(">= 52" in line and "<= 56" not in line for line in filters)
