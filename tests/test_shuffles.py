@@ -6,7 +6,7 @@ import numpy as np
 from test_tracks import random_reports
 
 from roadwatch.functions import chains
-from roadwatch.operators import congestion, tracks
+from roadwatch.operators import congestion, following, tracks
 
 
 def plan(frame) -> str:
@@ -52,3 +52,8 @@ def test_trips_are_added_up_without_sorting(spark):
 def test_case_files_leave_out_tracks_before_the_zone(spark):
     filters = [line for line in plan(tracks.fine_case_files(random_reports(spark).localCheckpoint())).splitlines() if " Filter " in line]
     assert any(">= 52" in line and "<= 56" not in line for line in filters)
+
+
+def test_only_the_nearest_vehicle_leaves_a_task(spark):
+    found = plan(following.tailgating(random_reports(spark)))
+    assert "MapInArrow" in found and found.index("MapInArrow") < found.index("Exchange")
