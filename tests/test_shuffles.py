@@ -7,6 +7,7 @@ from test_tracks import random_reports
 
 from roadwatch.functions import chains
 from roadwatch.operators import congestion, following, tracks
+from roadwatch.schema import REPORT_SCHEMA
 
 
 def plan(frame) -> str:
@@ -57,3 +58,12 @@ def test_case_files_leave_out_tracks_before_the_zone(spark):
 def test_only_the_nearest_vehicle_leaves_a_task(spark):
     found = plan(following.tailgating(random_reports(spark)))
     assert "MapInArrow" in found and found.index("MapInArrow") < found.index("Exchange")
+
+
+def test_only_long_stays_leave_a_task(spark):
+    """Two made-up vehicles side by side for ten minutes, and a third that is near them for five."""
+    rows = [(time, vid, 60, 1, 1, 0, pos // 5280, pos) for vid, last in ((1, 600), (2, 600), (3, 300)) for time in range(0, last + 1, 30) for pos in [vid + time * 27]]
+    roads = following._by_road(tracks.vehicle_tracks(spark.createDataFrame(rows, REPORT_SCHEMA)), [], following.CONVOY_BLOCK, 690, 660)
+    schema = ", ".join(f"{c} int" for c in following.STAY_COLUMNS)
+    parts = roads.mapInArrow(lambda batches: following._long_stays(batches, 100, 600, 60), schema).collect()
+    assert [tuple(r) for r in parts] == [(1, 0, 1, 0, 1, 2, 0, 2, 0, 600, 21)]
